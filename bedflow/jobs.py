@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bedflow.operators.cleaning import clean_reports as _clean_reports
-from bedflow.plans import analyses
+from bedflow.plans import analyses, outcomes, quality, series, versions
 from bedflow.sources.tables import Inputs, load_inputs
 
 
@@ -55,3 +55,190 @@ def weekly_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def state_icu_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
     return analyses.state_icu_benchmark(_clean(spark, base_dir))
+
+
+def hospital_daily_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.hospital_daily_occupancy(_clean(spark, base_dir))
+
+def national_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.national_daily_totals(_clean(spark, base_dir))
+
+def hospital_monthly_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.hospital_monthly_outcomes(_clean(spark, base_dir))
+
+def municipality_monthly_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.municipality_monthly_outcomes(_clean(spark, base_dir))
+
+def icu_covid_share_by_state_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.icu_covid_share_by_state_month(_clean(spark, base_dir))
+
+def state_icu_share_of_national(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.state_icu_share_of_national(_clean(spark, base_dir))
+
+def state_month_measures_long(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.state_month_measures_long(_clean(spark, base_dir))
+
+def state_month_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.state_month_rollup(_clean(spark, base_dir))
+
+def state_month_over_month_mortality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.state_month_over_month_mortality(_clean(spark, base_dir))
+
+def state_year_over_year_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.state_year_over_year_outcomes(_clean(spark, base_dir))
+
+def state_weekly_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.state_weekly_outcomes(_clean(spark, base_dir))
+
+def weekly_state_icu_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.weekly_state_icu_benchmark(_clean(spark, base_dir))
+
+def municipality_mortality_rank_in_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.municipality_mortality_rank_in_state(_clean(spark, base_dir))
+
+def state_month_mortality_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.state_month_mortality_matrix(_clean(spark, base_dir))
+
+def cumulative_outcomes_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.cumulative_outcomes_by_state(_clean(spark, base_dir))
+
+def state_icu_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.state_icu_trend(_clean(spark, base_dir))
+
+def state_icu_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.state_icu_anomalies(_clean(spark, base_dir))
+
+def hospital_icu_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.hospital_icu_anomalies(_clean(spark, base_dir))
+
+def peak_icu_day_per_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.peak_icu_day_per_state(_clean(spark, base_dir))
+
+def top_hospitals_icu_per_state_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.top_hospitals_icu_per_state_month(_clean(spark, base_dir))
+
+def icu_load_percentiles_by_state_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.icu_load_percentiles_by_state_month(_clean(spark, base_dir))
+
+def approx_icu_percentiles_by_state_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.approx_icu_percentiles_by_state_month(_clean(spark, base_dir))
+
+def approx_distinct_hospitals_by_state_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.approx_distinct_hospitals_by_state_month(_clean(spark, base_dir))
+
+def hospital_reporting_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.hospital_reporting_completeness(_clean(spark, base_dir))
+
+def hospital_reporting_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.hospital_reporting_gaps(_clean(spark, base_dir))
+
+def hospital_location_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.hospital_location_changes(_clean(spark, base_dir))
+
+def hospital_icu_carried_forward(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.hospital_icu_carried_forward(_clean(spark, base_dir))
+
+def state_daily_icu_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.state_daily_icu_snapshot(_clean(spark, base_dir))
+
+def state_icu_linear_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.state_icu_linear_trend(_clean(spark, base_dir))
+
+def per_state_report_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.per_state_report_sample(_clean(spark, base_dir))
+
+def clean_reports_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return quality.clean_reports_audit(i.reports, i.status, i.locations)
+
+def hospital_day_resubmissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return quality.hospital_day_resubmissions(i.reports, i.status)
+
+def conflicting_same_day_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return quality.conflicting_same_day_versions(i.reports, i.status)
+
+def referential_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return quality.referential_integrity_report(i.reports, i.status, i.locations, i.hospitals)
+
+def dimension_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return quality.dimension_key_conflicts(i.status, i.locations, i.hospitals)
+
+def measure_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return quality.measure_null_profile(i.reports)
+
+def hospital_quality_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return quality.hospital_quality_scorecard(i.reports, i.status)
+
+def facility_code_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return quality.facility_code_quality(i.hospitals)
+
+def shared_facility_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return quality.shared_facility_codes(i.hospitals)
+
+def location_agreement_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return quality.location_agreement_profile(i.locations)
+
+def normalized_location_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return quality.normalized_location_agreement(i.locations)
+
+def municipality_namesakes(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return quality.municipality_namesakes(i.locations)
+
+def place_id_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return quality.place_id_aliases(i.locations)
+
+def user_type_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return quality.user_type_profile(i.status)
+
+def origin_monthly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return quality.origin_monthly_volume(i.reports, i.status)
+
+def notification_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return quality.notification_flows(i.reports, i.locations)
+
+def account_hospital_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return quality.account_hospital_reach(i.reports, i.status)
+
+def approx_distinct_accounts_by_origin(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return quality.approx_distinct_accounts_by_origin(i.status)
+
+def frequent_reporting_hospitals(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return quality.frequent_reporting_hospitals(i.reports)
+
+def latest_report_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return versions.latest_report_version(i.reports)
+
+def report_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return versions.report_version_history(i.reports)
+
+def late_report_share_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return versions.late_report_share_by_day(i.reports)
+
+def report_delay_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return versions.report_delay_distribution(i.reports)
+
+def submission_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return versions.submission_sessions(i.reports)
