@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bedflow.functions.metrics import mortality_rate, percent, rate_change, to_double
 from bedflow.functions.periods import month_start, year_month_label
+from bedflow.functions.sqltext import CLEAN_CTE, duck_percent, duck_ratio, duck_round_double
 from bedflow.operators.aggregates import (
     DEATHS,
     DISCHARGES,
@@ -224,3 +225,199 @@ def cumulative_outcomes_by_state(clean: DataFrame) -> DataFrame:
         F.sum("deaths").over(w).alias("cumulative_deaths"),
         F.sum("discharges").over(w).alias("cumulative_discharges"),
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results over the four raw tables, used by the
+# test-suite as an independent check.
+# ---------------------------------------------------------------------------
+
+
+_MONTH = "CAST(date_trunc('month', data_notificacao) AS DATE)"
+_WEEK = "CAST(date_trunc('week', data_notificacao) AS DATE)"
+_ALTAS = "saida_confirmada_altas + saida_suspeita_altas"
+_OBITOS = "saida_confirmada_obitos + saida_suspeita_obitos"
+
+HOSPITAL_DAILY_OCCUPANCY_SQL = f"""
+WITH {CLEAN_CTE}
+SELECT id_hospital, data_notificacao, CAST(COUNT(*) AS BIGINT) AS rows,
+    CAST(SUM(ocupacao_suspeito_uti + ocupacao_confirmado_uti + ocupacao_covid_uti) AS BIGINT) AS icu_load,
+    CAST(SUM(ocupacao_suspeito_cli + ocupacao_confirmado_cli + ocupacao_covid_cli) AS BIGINT) AS ward_load,
+    CAST(SUM(ocupacao_hospitalar_uti) AS BIGINT) AS hospital_icu,
+    CAST(SUM(ocupacao_hospitalar_cli) AS BIGINT) AS hospital_ward,
+    CAST(SUM({_OBITOS}) AS BIGINT) AS deaths,
+    CAST(SUM({_ALTAS}) AS BIGINT) AS discharges
+FROM clean GROUP BY id_hospital, data_notificacao
+"""
+
+NATIONAL_DAILY_TOTALS_SQL = f"""
+WITH {CLEAN_CTE}
+SELECT data_notificacao, CAST(COUNT(*) AS BIGINT) AS rows, CAST(COUNT(DISTINCT id_hospital) AS BIGINT) AS hospitals,
+    {", ".join(f"CAST(SUM({m}) AS BIGINT) AS {m}" for m in MEASURES)}
+FROM clean GROUP BY data_notificacao
+"""
+
+HOSPITAL_MONTHLY_OUTCOMES_SQL = f"""
+WITH {CLEAN_CTE},
+g AS (
+    SELECT id_hospital, {_MONTH} AS month, CAST(COUNT(*) AS BIGINT) AS rows,
+        CAST(SUM(ocupacao_hospitalar_cli + ocupacao_hospitalar_uti) AS BIGINT) AS total_ocupacao,
+        CAST(SUM({_ALTAS}) AS BIGINT) AS total_altas, CAST(SUM({_OBITOS}) AS BIGINT) AS total_obitos
+    FROM clean GROUP BY 1, 2
+)
+SELECT *, {duck_percent('total_obitos', 'total_obitos + total_altas')} AS taxa_mortalidade FROM g
+"""
+
+MUNICIPALITY_MONTHLY_OUTCOMES_SQL = f"""
+WITH {CLEAN_CTE},
+g AS (
+    SELECT estado, municipio, {_MONTH} AS month,
+        CAST(SUM(ocupacao_hospitalar_cli + ocupacao_hospitalar_uti) AS BIGINT) AS total_ocupacao,
+        CAST(SUM({_ALTAS}) AS BIGINT) AS total_altas, CAST(SUM({_OBITOS}) AS BIGINT) AS total_obitos
+    FROM clean GROUP BY 1, 2, 3
+)
+SELECT *, {duck_percent('total_obitos', 'total_obitos + total_altas')} AS taxa_mortalidade FROM g
+"""
+
+ICU_COVID_SHARE_BY_STATE_MONTH_SQL = f"""
+WITH {CLEAN_CTE},
+g AS (
+    SELECT estado, {_MONTH} AS month, CAST(SUM(ocupacao_covid_uti) AS BIGINT) AS covid_icu,
+        CAST(SUM(ocupacao_hospitalar_uti) AS BIGINT) AS hospital_icu
+    FROM clean GROUP BY 1, 2
+)
+SELECT *, {duck_percent('covid_icu', 'hospital_icu')} AS covid_share_pct FROM g
+"""
+
+STATE_ICU_SHARE_OF_NATIONAL_SQL = f"""
+WITH {CLEAN_CTE},
+g AS (
+    SELECT estado, {_MONTH} AS month, CAST(SUM(ocupacao_confirmado_uti + ocupacao_suspeito_uti) AS BIGINT) AS icu_load
+    FROM clean GROUP BY 1, 2
+),
+t AS (SELECT *, CAST(SUM(icu_load) OVER (PARTITION BY month) AS BIGINT) AS month_icu_load FROM g)
+SELECT *, {duck_percent('icu_load', 'month_icu_load')} AS share_pct FROM t
+"""
+
+STATE_MONTH_MEASURES_LONG_SQL = f"""
+WITH {CLEAN_CTE},
+g AS (
+    SELECT estado, {_MONTH} AS month, {", ".join(f"CAST(SUM({m}) AS BIGINT) AS {m}" for m in MEASURES)}
+    FROM clean GROUP BY 1, 2
+)
+SELECT estado, month, measure, value FROM g
+UNPIVOT INCLUDE NULLS (value FOR measure IN ({", ".join(MEASURES)}))
+"""
+
+STATE_MONTH_ROLLUP_SQL = f"""
+WITH {CLEAN_CTE},
+g AS (
+    SELECT estado, {_MONTH} AS month, SUM({_ALTAS}) AS a, SUM({_OBITOS}) AS o FROM clean GROUP BY 1, 2
+),
+levels AS (
+    SELECT 'state' AS level, estado, month, a, o FROM g
+    UNION ALL SELECT 'month', NULL, month, SUM(a), SUM(o) FROM g GROUP BY month
+    UNION ALL SELECT 'total', NULL, NULL, SUM(a), SUM(o) FROM g
+)
+SELECT level, estado, month, CAST(a AS BIGINT) AS total_altas, CAST(o AS BIGINT) AS total_obitos,
+    {duck_percent('o', 'o + a')} AS taxa_mortalidade
+FROM levels
+"""
+
+_DATED_MONTHLY_EXITS = f"""
+m AS (
+    SELECT estado, {_MONTH} AS month, CAST(SUM({_ALTAS}) AS BIGINT) AS a, CAST(SUM({_OBITOS}) AS BIGINT) AS o
+    FROM clean WHERE data_notificacao IS NOT NULL GROUP BY 1, 2
+)"""
+
+STATE_MONTH_OVER_MONTH_MORTALITY_SQL = f"""
+WITH {CLEAN_CTE}, {_DATED_MONTHLY_EXITS},
+l AS (
+    SELECT *, LAG(month) OVER w AS previous_month, LAG(o) OVER w AS po, LAG(o + a) OVER w AS pe
+    FROM m WINDOW w AS (PARTITION BY estado ORDER BY month)
+)
+SELECT estado, month, {duck_percent('o', 'o + a')} AS taxa_mortalidade, previous_month,
+    CASE WHEN pe = 0 OR o + a = 0 THEN NULL ELSE
+        {duck_ratio('100 * (CAST(o AS HUGEINT) * pe - CAST(po AS HUGEINT) * (o + a))', 'CAST(o + a AS HUGEINT) * pe')}
+    END AS variacao
+FROM l
+"""
+
+STATE_YEAR_OVER_YEAR_OUTCOMES_SQL = f"""
+WITH {CLEAN_CTE}, {_DATED_MONTHLY_EXITS}
+SELECT c.estado, c.month, c.o AS deaths, c.a AS discharges, p.o AS deaths_prev_year, p.a AS discharges_prev_year,
+    {duck_percent('c.o - p.o', 'p.o')} AS deaths_change_pct
+FROM m c LEFT JOIN m p
+    ON c.estado IS NOT DISTINCT FROM p.estado AND p.month = CAST(c.month - INTERVAL 12 MONTH AS DATE)
+"""
+
+STATE_WEEKLY_OUTCOMES_SQL = f"""
+WITH {CLEAN_CTE},
+g AS (
+    SELECT estado, {_WEEK} AS semana,
+        CAST(SUM({_ALTAS}) AS BIGINT) AS total_altas, CAST(SUM({_OBITOS}) AS BIGINT) AS total_obitos,
+        CAST(SUM(ocupacao_confirmado_cli + ocupacao_confirmado_uti) AS BIGINT) AS ocupacao_confirmados,
+        CAST(SUM(ocupacao_suspeito_cli + ocupacao_suspeito_uti) AS BIGINT) AS ocupacao_suspeitos
+    FROM clean GROUP BY 1, 2
+),
+l AS (
+    SELECT *, LAG(total_obitos) OVER w AS po, LAG(total_obitos + total_altas) OVER w AS pe
+    FROM g WINDOW w AS (PARTITION BY estado ORDER BY semana ASC NULLS LAST)
+)
+SELECT estado, semana, total_altas, total_obitos, ocupacao_confirmados, ocupacao_suspeitos,
+    {duck_percent('total_obitos', 'total_obitos + total_altas')} AS taxa_mortalidade,
+    {duck_percent('total_altas', 'ocupacao_confirmados + ocupacao_suspeitos')} AS taxa_alta_ocupacao,
+    CASE WHEN pe = 0 OR total_obitos + total_altas = 0 THEN NULL ELSE
+        {duck_ratio('100 * (CAST(total_obitos AS HUGEINT) * pe - CAST(po AS HUGEINT) * (total_obitos + total_altas))',
+                    'CAST(total_obitos + total_altas AS HUGEINT) * pe')} END AS variacao_taxa_mortalidade
+FROM l
+ORDER BY estado ASC NULLS LAST, semana ASC NULLS LAST
+"""
+
+WEEKLY_STATE_ICU_BENCHMARK_SQL = f"""
+WITH {CLEAN_CTE},
+g AS (
+    SELECT estado, {_WEEK} AS semana,
+        CAST(SUM(ocupacao_confirmado_uti) AS BIGINT) AS uti_confirmados,
+        CAST(SUM(ocupacao_suspeito_uti) AS BIGINT) AS uti_suspeitos,
+        CAST(SUM(saida_confirmada_obitos) AS BIGINT) AS obitos_confirmados,
+        CAST(SUM(saida_suspeita_obitos) AS BIGINT) AS obitos_suspeitos
+    FROM clean GROUP BY 1, 2
+),
+r AS (
+    SELECT *, CASE WHEN uti_confirmados + uti_suspeitos = 0 THEN NULL ELSE
+        CAST(obitos_confirmados + obitos_suspeitos AS DOUBLE) / CAST(uti_confirmados + uti_suspeitos AS DOUBLE) END AS rr
+    FROM g
+),
+p AS (SELECT *, AVG(rr) OVER (PARTITION BY semana) AS peer FROM r)
+SELECT estado, semana, uti_confirmados, uti_suspeitos, obitos_confirmados, obitos_suspeitos,
+    {duck_percent('obitos_confirmados + obitos_suspeitos', 'uti_confirmados + uti_suspeitos')} AS mortalidade_uti,
+    CASE WHEN peer = 0 THEN NULL ELSE {duck_round_double('rr / peer')} END AS razao_vs_media_semanal
+FROM p
+ORDER BY semana ASC NULLS LAST, mortalidade_uti DESC NULLS FIRST
+"""
+
+MUNICIPALITY_MORTALITY_RANK_IN_STATE_SQL = f"""
+WITH {CLEAN_CTE},
+g AS (
+    SELECT municipio, estado, SUM({_OBITOS}) AS o, SUM({_ALTAS}) AS a
+    FROM clean WHERE data_notificacao BETWEEN DATE '2022-01-01' AND DATE '2023-03-31'
+    GROUP BY municipio, estado HAVING SUM({_ALTAS}) > 0
+),
+r AS (SELECT municipio, estado, {duck_percent('o', 'o + a')} AS taxa_mortalidade FROM g)
+SELECT municipio, estado, taxa_mortalidade,
+    CAST(DENSE_RANK() OVER (PARTITION BY estado ORDER BY taxa_mortalidade DESC NULLS LAST) AS INTEGER) AS rank_in_state,
+    CAST(COUNT(*) OVER (PARTITION BY estado) AS BIGINT) AS municipalities_in_state
+FROM r
+"""
+
+CUMULATIVE_OUTCOMES_BY_STATE_SQL = f"""
+WITH {CLEAN_CTE},
+d AS (
+    SELECT estado, data_notificacao, CAST(SUM({_OBITOS}) AS BIGINT) AS deaths, CAST(SUM({_ALTAS}) AS BIGINT) AS discharges
+    FROM clean WHERE data_notificacao IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, CAST(SUM(deaths) OVER w AS BIGINT) AS cumulative_deaths,
+    CAST(SUM(discharges) OVER w AS BIGINT) AS cumulative_discharges
+FROM d WINDOW w AS (PARTITION BY estado ORDER BY data_notificacao ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

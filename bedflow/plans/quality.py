@@ -21,6 +21,7 @@ from bedflow.functions.classify import (
     trim_blanks,
 )
 from bedflow.functions.periods import cast_date, month_start
+from bedflow.functions.sqltext import MEASURE_NAMES
 from bedflow.functions.text import normalize_place
 from bedflow.operators.aggregates import DEATHS, null_as_zero_row_total
 from bedflow.operators.cleaning import UPDATE_DAY, drop_deleted, latest_per_key
@@ -336,3 +337,217 @@ def frequent_reporting_hospitals(reports: DataFrame, min_share_pct: float = 1.0)
     total = F.sum("_n").over(Window.partitionBy())
     share = F.col("_n") * 100.0 / total
     return counts.select("id_hospital", share.alias("share_pct")).filter(F.col("share_pct") >= min_share_pct)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, used by the test-suite.
+# ---------------------------------------------------------------------------
+
+_USER_CLASS = """CASE
+            WHEN regexp_matches(usuario_sistema, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\\.[a-zA-Z]{2,}') THEN 'Email'
+            WHEN regexp_matches(usuario_sistema, '^[A-Za-z]{2,}$') THEN 'Sigla'
+            WHEN regexp_matches(usuario_sistema, '^[0-9]+$') THEN 'Numérico'
+            WHEN usuario_sistema IS NULL OR usuario_sistema = '' THEN 'Vazio'
+            ELSE 'Outro'
+        END"""
+
+_PLACE_CLASS = """CASE
+            WHEN estado = estado_notificacao AND municipio = municipio_notificacao THEN 'Igual'
+            WHEN estado_notificacao IS NULL OR municipio_notificacao IS NULL THEN 'Não informado'
+            ELSE 'Diferente'
+        END"""
+
+_TRIM = "regexp_replace(regexp_replace({0}, '^[ \\t\\n\\r\\f\\v]+', ''), '[ \\t\\n\\r\\f\\v]+$', '')"
+
+_LIVE_PAIRS = """
+cand AS (
+    SELECT r.*, CAST(r.atualizado_em AS DATE) AS update_day
+    FROM registro_ocupacao r JOIN status_envio s ON r.id_status = s.id_status
+    WHERE s.excluido = FALSE
+)"""
+
+CLEAN_REPORTS_AUDIT_SQL = """
+WITH live AS (SELECT DISTINCT id_status FROM status_envio WHERE excluido = FALSE),
+r AS (
+    SELECT r.*, (l.id_status IS NOT NULL) AS is_live FROM registro_ocupacao r LEFT JOIN live l ON r.id_status = l.id_status
+),
+ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY id_hospital, CAST(atualizado_em AS DATE)
+                                 ORDER BY atualizado_em DESC NULLS FIRST, _id DESC) AS rn
+    FROM r WHERE is_live
+),
+locs AS (SELECT DISTINCT id_local FROM localidade),
+fates AS (
+    SELECT 'no_live_status' AS fate FROM r WHERE NOT is_live
+    UNION ALL SELECT 'superseded' FROM ranked WHERE rn > 1
+    UNION ALL SELECT CASE WHEN l.id_local IS NULL THEN 'no_location' ELSE 'kept' END
+        FROM ranked k LEFT JOIN locs l ON k.id_local = l.id_local WHERE k.rn = 1
+)
+SELECT fate, CAST(COUNT(*) AS BIGINT) AS report_rows FROM fates GROUP BY fate
+"""
+
+HOSPITAL_DAY_RESUBMISSIONS_SQL = f"""
+WITH {_LIVE_PAIRS},
+w AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY id_hospital, update_day ORDER BY atualizado_em DESC NULLS FIRST, _id DESC) AS rn
+    FROM cand
+),
+win AS (SELECT id_hospital, update_day, _id AS winner_id, atualizado_em AS wts FROM w WHERE rn = 1),
+g AS (
+    SELECT id_hospital, update_day, COUNT(*) AS candidates, COUNT(DISTINCT _id) AS reports,
+        COUNT(DISTINCT CAST(data_notificacao AS DATE)) AS notification_days
+    FROM cand GROUP BY 1, 2
+),
+ties AS (
+    SELECT c.id_hospital, c.update_day, bool_or(c._id <> win.winner_id) AS tie
+    FROM cand c JOIN win ON c.id_hospital = win.id_hospital AND c.update_day IS NOT DISTINCT FROM win.update_day
+        AND c.atualizado_em IS NOT DISTINCT FROM win.wts
+    GROUP BY 1, 2
+)
+SELECT g.id_hospital, g.update_day, CAST(g.candidates AS BIGINT) AS candidates, CAST(g.reports AS BIGINT) AS reports,
+    win.winner_id, ties.tie AS tie_broken_by_id, CAST(g.notification_days AS BIGINT) AS notification_days
+FROM g JOIN win ON g.id_hospital = win.id_hospital AND g.update_day IS NOT DISTINCT FROM win.update_day
+JOIN ties ON g.id_hospital = ties.id_hospital AND g.update_day IS NOT DISTINCT FROM ties.update_day
+"""
+
+CONFLICTING_SAME_DAY_VERSIONS_SQL = f"""
+WITH {_LIVE_PAIRS}
+SELECT id_hospital, update_day, CAST(data_notificacao AS DATE) AS notification_day,
+    CAST(COUNT(DISTINCT COALESCE(ocupacao_confirmado_uti, 0)) AS BIGINT) AS distinct_values,
+    CAST(MIN(COALESCE(ocupacao_confirmado_uti, 0)) AS BIGINT) AS min_value,
+    CAST(MAX(COALESCE(ocupacao_confirmado_uti, 0)) AS BIGINT) AS max_value,
+    CAST(COUNT(*) AS BIGINT) AS candidates
+FROM cand GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT COALESCE(ocupacao_confirmado_uti, 0)) >= 2
+"""
+
+
+def _integrity_part(name: str, key: str, table: str) -> str:
+    return f"""
+    SELECT '{name}' AS reference, CAST(COUNT(*) AS BIGINT) AS total_rows,
+        CAST(COUNT(*) FILTER (WHERE r.{key} IS NULL) AS BIGINT) AS null_key_rows,
+        CAST(COUNT(*) FILTER (WHERE r.{key} IS NOT NULL AND k.{key} IS NULL) AS BIGINT) AS unmatched_rows,
+        CAST(COUNT(DISTINCT r.{key}) FILTER (WHERE r.{key} IS NOT NULL AND k.{key} IS NULL) AS BIGINT) AS unmatched_keys
+    FROM registro_ocupacao r LEFT JOIN (SELECT DISTINCT {key} FROM {table}) k ON r.{key} = k.{key}"""
+
+
+REFERENTIAL_INTEGRITY_REPORT_SQL = (
+    _integrity_part("status", "id_status", "status_envio") + "\nUNION ALL"
+    + _integrity_part("location", "id_local", "localidade") + "\nUNION ALL"
+    + _integrity_part("hospital", "id_hospital", "hospital") + "\n"
+)
+
+
+def _conflict_part(name: str, key: str, table: str) -> str:
+    return f"""
+    SELECT '{name}' AS table_name, CAST({key} AS BIGINT) AS key_value, CAST(COUNT(*) AS BIGINT) AS rows,
+        CAST(COUNT(DISTINCT t) AS BIGINT) AS distinct_rows, COUNT(DISTINCT t) > 1 AS conflicting
+    FROM {table} t GROUP BY {key} HAVING COUNT(*) >= 2"""
+
+
+DIMENSION_KEY_CONFLICTS_SQL = (
+    _conflict_part("status_envio", "id_status", "status_envio") + "\nUNION ALL"
+    + _conflict_part("localidade", "id_local", "localidade") + "\nUNION ALL"
+    + _conflict_part("hospital", "id_hospital", "hospital") + "\n"
+)
+
+MEASURE_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT CAST(date_trunc('month', criado_em) AS DATE) AS month, '{m}' AS measure, CAST(COUNT(*) AS BIGINT) AS rows,
+    CAST(COUNT(*) FILTER (WHERE {m} IS NULL) AS BIGINT) AS null_rows,
+    CAST(COUNT(*) FILTER (WHERE {m} < 0) AS BIGINT) AS negative_rows,
+    CAST(COUNT(*) FILTER (WHERE {m} = 0) AS BIGINT) AS zero_rows,
+    COUNT(*) FILTER (WHERE {m} IS NULL) / COUNT(*) AS null_share
+FROM registro_ocupacao GROUP BY 1"""
+    for m in MEASURE_NAMES
+)
+
+_ALL_NULL = " AND ".join(f"{m} IS NULL" for m in MEASURE_NAMES)
+_NEGATIVES = " + ".join(f"CASE WHEN {m} < 0 THEN 1 ELSE 0 END" for m in MEASURE_NAMES)
+
+HOSPITAL_QUALITY_SCORECARD_SQL = f"""
+WITH del AS (SELECT DISTINCT id_status FROM status_envio WHERE excluido = TRUE),
+r AS (SELECT r.*, d.id_status IS NOT NULL AS is_deleted FROM registro_ocupacao r LEFT JOIN del d ON r.id_status = d.id_status),
+dr AS (SELECT id_hospital, COUNT(*) AS n FROM (SELECT DISTINCT * FROM registro_ocupacao) GROUP BY 1)
+SELECT r.id_hospital, CAST(COUNT(*) AS BIGINT) AS raw_rows, CAST(COUNT(DISTINCT _id) AS BIGINT) AS distinct_reports,
+    CAST(COUNT(*) - ANY_VALUE(dr.n) AS BIGINT) AS copy_rows,
+    CAST(COUNT(*) FILTER (WHERE {_ALL_NULL}) AS BIGINT) AS empty_rows,
+    CAST(SUM({_NEGATIVES}) AS BIGINT) AS negative_cells,
+    CAST(COUNT(*) FILTER (WHERE criado_em >= data_notificacao + INTERVAL 72 HOUR) AS BIGINT) AS late_rows,
+    CAST(COUNT(*) FILTER (WHERE is_deleted) AS BIGINT) AS deleted_rows
+FROM r JOIN dr ON r.id_hospital = dr.id_hospital
+GROUP BY r.id_hospital
+"""
+
+FACILITY_CODE_QUALITY_SQL = f"""
+SELECT CASE
+        WHEN regexp_matches(cnes, '^[0-9]{{7}}$') THEN 'CNES Válido'
+        WHEN cnes IS NULL OR cnes = '' THEN 'CNES Vazio'
+        ELSE 'CNES Inválido'
+    END AS tipo_cnes,
+    COALESCE(regexp_matches({_TRIM.format('cnes')}, '^[0-9]{{7}}$'), FALSE) AS trimmed_valid,
+    CAST(COUNT(*) AS BIGINT) AS rows, CAST(COUNT(DISTINCT id_hospital) AS BIGINT) AS hospitals
+FROM hospital GROUP BY 1, 2
+"""
+
+SHARED_FACILITY_CODES_SQL = f"""
+SELECT {_TRIM.format('cnes')} AS cnes_code, CAST(COUNT(DISTINCT id_hospital) AS BIGINT) AS hospitals,
+    MIN(id_hospital) AS min_id_hospital, MAX(id_hospital) AS max_id_hospital
+FROM hospital WHERE {_TRIM.format('cnes')} <> ''
+GROUP BY 1 HAVING COUNT(DISTINCT id_hospital) >= 2
+"""
+
+LOCATION_AGREEMENT_PROFILE_SQL = f"""
+SELECT {_PLACE_CLASS} AS local_vs_notificacao, CAST(COUNT(*) AS BIGINT) AS rows,
+    CAST(COUNT(DISTINCT id_local) AS BIGINT) AS ids
+FROM localidade GROUP BY 1
+"""
+
+MUNICIPALITY_NAMESAKES_SQL = """
+SELECT municipio, CAST(COUNT(DISTINCT estado) AS BIGINT) AS states, CAST(COUNT(DISTINCT id_local) AS BIGINT) AS ids
+FROM localidade WHERE estado IS NOT NULL AND municipio IS NOT NULL
+GROUP BY municipio HAVING COUNT(DISTINCT estado) >= 2
+"""
+
+PLACE_ID_ALIASES_SQL = """
+SELECT estado, municipio, CAST(COUNT(DISTINCT id_local) AS BIGINT) AS ids, MIN(id_local) AS min_id_local,
+    MAX(id_local) AS max_id_local
+FROM localidade WHERE estado IS NOT NULL AND municipio IS NOT NULL
+GROUP BY estado, municipio HAVING COUNT(DISTINCT id_local) >= 2
+"""
+
+USER_TYPE_PROFILE_SQL = f"""
+SELECT origem, {_USER_CLASS} AS tipo_usuario, CAST(COUNT(*) AS BIGINT) AS status_rows,
+    CAST(COUNT(*) FILTER (WHERE excluido) AS BIGINT) AS deleted_rows,
+    CAST(COUNT(*) FILTER (WHERE excluido IS NULL) AS BIGINT) AS null_flag_rows,
+    CAST(COUNT(DISTINCT usuario_sistema) AS BIGINT) AS distinct_accounts
+FROM status_envio GROUP BY 1, 2
+"""
+
+ORIGIN_MONTHLY_VOLUME_SQL = """
+SELECT s.origem, CAST(date_trunc('month', r.criado_em) AS DATE) AS month, CAST(COUNT(*) AS BIGINT) AS pairs,
+    CAST(COUNT(*) FILTER (WHERE s.excluido) AS BIGINT) AS deleted_pairs,
+    COUNT(*) FILTER (WHERE s.excluido) / COUNT(*) AS deleted_share,
+    CAST(COUNT(DISTINCT r.id_hospital) AS BIGINT) AS hospitals
+FROM registro_ocupacao r JOIN status_envio s ON r.id_status = s.id_status
+GROUP BY 1, 2
+"""
+
+NOTIFICATION_FLOWS_SQL = """
+SELECT l.estado, l.estado_notificacao, CAST(COUNT(*) AS BIGINT) AS report_rows,
+    CAST(COUNT(DISTINCT r.id_hospital) AS BIGINT) AS hospitals,
+    CAST(SUM(COALESCE(r.saida_confirmada_obitos, 0) + COALESCE(r.saida_suspeita_obitos, 0)) AS BIGINT) AS deaths,
+    COALESCE(l.estado = l.estado_notificacao, FALSE) AS same_state
+FROM registro_ocupacao r JOIN localidade l ON r.id_local = l.id_local
+GROUP BY l.estado, l.estado_notificacao
+"""
+
+ACCOUNT_HOSPITAL_REACH_SQL = f"""
+WITH a AS (
+    SELECT id_status, translate({_TRIM.format('usuario_sistema')}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+        'abcdefghijklmnopqrstuvwxyz') AS account FROM status_envio
+)
+SELECT a.account, CAST(COUNT(DISTINCT r.id_hospital) AS BIGINT) AS hospitals, CAST(COUNT(*) AS BIGINT) AS report_rows,
+    MIN(r.criado_em) AS first_created, MAX(r.criado_em) AS last_created
+FROM registro_ocupacao r JOIN a ON r.id_status = a.id_status
+WHERE a.account IS NOT NULL AND a.account <> ''
+GROUP BY a.account
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bedflow.functions.metrics import mean_of, percent, percent_deviation, to_double
 from bedflow.functions.periods import month_start
+from bedflow.functions.sqltext import CLEAN_CTE, duck_percent, duck_ratio, duck_units
 from bedflow.operators.aggregates import ICU_TREND_MEASURES, grouped_sums
 from bedflow.plans.analyses import _local_outliers
 from bedflow.operators.windows import trailing_mean_units
@@ -256,3 +257,187 @@ def per_state_report_sample(clean: DataFrame, per_state: int = 1000, seed: int =
     keyed = clean.select(*cols, F.xxhash64(F.lit(seed), *clean.columns).alias("_k"))
     w = Window.partitionBy("estado").orderBy("_k")
     return keyed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= per_state).select(*cols)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, used by the test-suite.
+# ---------------------------------------------------------------------------
+
+_MONTH = "CAST(date_trunc('month', data_notificacao) AS DATE)"
+
+
+def _outliers_sql(key: str) -> str:
+    return f"""
+WITH {CLEAN_CTE},
+daily AS (
+    SELECT {key}, data_notificacao AS dia, CAST(SUM(ocupacao_confirmado_uti) AS BIGINT) AS ocupacao_uti
+    FROM clean GROUP BY 1, 2
+),
+framed AS (
+    SELECT *, SUM(ocupacao_uti) OVER w AS s, COUNT(ocupacao_uti) OVER w AS n, stddev_samp(ocupacao_uti) OVER w AS sd
+    FROM daily
+    WINDOW w AS (PARTITION BY {key} ORDER BY dia ASC NULLS LAST ROWS BETWEEN 7 PRECEDING AND 7 FOLLOWING)
+),
+m AS (
+    SELECT *, {duck_units('s', 'n')} AS mu, CAST(round(CAST(sd AS DECIMAL(38,9)), 2) * 100 AS HUGEINT) AS su
+    FROM framed
+),
+d AS (SELECT *, 100 * CAST(ocupacao_uti AS HUGEINT) - mu AS diff FROM m)
+SELECT {key}, dia, ocupacao_uti, CAST(mu AS DOUBLE) / 100 AS media_movel, CAST(su AS DOUBLE) / 100 AS desvio_padrao,
+    {duck_ratio('diff', '100')} AS diferenca_media, {duck_ratio('diff', 'su')} AS z_score
+FROM d WHERE su > 0 AND abs(diff) > 3 * su
+"""
+
+
+STATE_ICU_ANOMALIES_SQL = _outliers_sql("estado")
+HOSPITAL_ICU_ANOMALIES_SQL = _outliers_sql("id_hospital")
+
+STATE_ICU_TREND_SQL = f"""
+WITH {CLEAN_CTE},
+daily AS (
+    SELECT estado, data_notificacao,
+        CAST(SUM(ocupacao_suspeito_uti + ocupacao_confirmado_uti + ocupacao_covid_uti) AS BIGINT) AS total_leitos_uti_dia
+    FROM clean GROUP BY 1, 2
+),
+framed AS (
+    SELECT *, SUM(total_leitos_uti_dia) OVER w AS s, COUNT(total_leitos_uti_dia) OVER w AS n FROM daily
+    WINDOW w AS (PARTITION BY estado ORDER BY data_notificacao ASC NULLS LAST ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+),
+m AS (SELECT *, {duck_units('s', 'n')} AS mu FROM framed)
+SELECT estado, data_notificacao, total_leitos_uti_dia, CAST(mu AS DOUBLE) / 100 AS media_movel_7d_uti,
+    {duck_ratio('100 * (100 * CAST(total_leitos_uti_dia AS HUGEINT) - mu)', 'mu')} AS variacao_pct_vs_media_movel
+FROM m ORDER BY estado ASC NULLS LAST, data_notificacao ASC NULLS LAST
+"""
+
+PEAK_ICU_DAY_PER_STATE_SQL = f"""
+WITH {CLEAN_CTE},
+daily AS (
+    SELECT estado, data_notificacao AS dia, SUM(ocupacao_confirmado_uti) AS v
+    FROM clean WHERE data_notificacao IS NOT NULL GROUP BY 1, 2
+),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY estado ORDER BY v DESC, dia ASC) AS rn FROM daily),
+a AS (SELECT estado, COUNT(*) AS days, SUM(v) AS total FROM daily GROUP BY estado)
+SELECT r.estado, r.dia AS peak_day, CAST(r.v AS BIGINT) AS peak_icu, CAST(a.days AS BIGINT) AS days,
+    {duck_ratio('a.total', 'a.days')} AS mean_daily_icu
+FROM r JOIN a ON r.estado IS NOT DISTINCT FROM a.estado WHERE r.rn = 1
+"""
+
+TOP_HOSPITALS_ICU_PER_STATE_MONTH_SQL = f"""
+WITH {CLEAN_CTE},
+g AS (
+    SELECT estado, {_MONTH} AS month, id_hospital, CAST(SUM(ocupacao_confirmado_uti) AS BIGINT) AS icu_confirmed
+    FROM clean GROUP BY 1, 2, 3
+),
+r AS (SELECT *, CAST(RANK() OVER (PARTITION BY estado, month ORDER BY icu_confirmed DESC) AS INTEGER) AS icu_rank FROM g)
+SELECT * FROM r WHERE icu_rank <= 5
+"""
+
+ICU_LOAD_PERCENTILES_BY_STATE_MONTH_SQL = f"""
+WITH {CLEAN_CTE},
+v AS (
+    SELECT estado, {_MONTH} AS month,
+        SUM(ocupacao_suspeito_uti + ocupacao_confirmado_uti + ocupacao_covid_uti) AS v
+    FROM clean WHERE data_notificacao IS NOT NULL GROUP BY estado, id_hospital, data_notificacao
+),
+r AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY estado, month ORDER BY v) AS pos, COUNT(*) OVER (PARTITION BY estado, month) AS n
+    FROM v
+)
+SELECT estado, month, CAST(MAX(n) AS BIGINT) AS hospital_days,
+    CAST(MIN(CASE WHEN pos * 100 >= n * 50 THEN v END) AS BIGINT) AS p50,
+    CAST(MIN(CASE WHEN pos * 100 >= n * 90 THEN v END) AS BIGINT) AS p90,
+    CAST(MAX(v) AS BIGINT) AS max_icu
+FROM r GROUP BY estado, month
+"""
+
+HOSPITAL_REPORTING_COMPLETENESS_SQL = f"""
+WITH {CLEAN_CTE},
+g AS (
+    SELECT id_hospital, MIN(data_notificacao) AS first_day, MAX(data_notificacao) AS last_day,
+        COUNT(DISTINCT data_notificacao) AS reported_days
+    FROM clean WHERE data_notificacao IS NOT NULL GROUP BY id_hospital
+)
+SELECT id_hospital, first_day, last_day, CAST(last_day - first_day + 1 AS INTEGER) AS span_days,
+    CAST(reported_days AS BIGINT) AS reported_days,
+    {duck_percent('reported_days', 'last_day - first_day + 1')} AS completeness_pct
+FROM g
+"""
+
+HOSPITAL_REPORTING_GAPS_SQL = f"""
+WITH {CLEAN_CTE},
+d AS (SELECT DISTINCT id_hospital, data_notificacao AS d FROM clean WHERE data_notificacao IS NOT NULL),
+l AS (SELECT *, LAG(d) OVER (PARTITION BY id_hospital ORDER BY d) AS p FROM d),
+g AS (SELECT id_hospital, p, d, CAST(d - p - 1 AS INTEGER) AS len FROM l WHERE d - p - 1 > 0),
+best AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY id_hospital ORDER BY len DESC, p ASC) AS rn FROM g
+),
+agg AS (SELECT id_hospital, COUNT(*) AS gaps, SUM(len) AS missing FROM g GROUP BY id_hospital)
+SELECT h.id_hospital, CAST(COALESCE(agg.gaps, 0) AS BIGINT) AS gaps, CAST(COALESCE(best.len, 0) AS INTEGER) AS longest_gap_days,
+    CAST(best.p + 1 AS DATE) AS gap_start, CAST(best.d - 1 AS DATE) AS gap_end,
+    CAST(COALESCE(agg.missing, 0) AS BIGINT) AS missing_days
+FROM (SELECT DISTINCT id_hospital FROM d) h
+LEFT JOIN agg ON agg.id_hospital = h.id_hospital
+LEFT JOIN best ON best.id_hospital = h.id_hospital AND best.rn = 1
+"""
+
+HOSPITAL_LOCATION_CHANGES_SQL = f"""
+WITH {CLEAN_CTE},
+p AS (SELECT id_hospital, COUNT(*) AS places FROM (SELECT DISTINCT id_hospital, estado, municipio FROM clean) GROUP BY 1),
+g AS (SELECT id_hospital, COUNT(*) AS rows, MIN(data_notificacao) AS first_day, MAX(data_notificacao) AS last_day
+      FROM clean GROUP BY 1)
+SELECT g.id_hospital, CAST(p.places AS BIGINT) AS places, CAST(g.rows AS BIGINT) AS rows, g.first_day, g.last_day
+FROM g JOIN p ON g.id_hospital = p.id_hospital WHERE p.places >= 2
+"""
+
+
+def _carried_sql(keys: str) -> str:
+    join = " AND ".join(f"s.{k} IS NOT DISTINCT FROM r.{k}" for k in keys.split(", "))
+    return f"""
+daily AS (
+    SELECT {keys}, data_notificacao AS dia, CAST(SUM(ocupacao_confirmado_uti) AS BIGINT) AS v
+    FROM clean WHERE data_notificacao IS NOT NULL GROUP BY {keys}, data_notificacao
+),
+span AS (SELECT {keys}, MIN(dia) AS a, MAX(dia) AS b FROM daily GROUP BY {keys}),
+cal AS (SELECT {keys}, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS dia FROM span),
+joined AS (
+    SELECT c.*, r.v, r.dia AS rd FROM cal c LEFT JOIN daily r ON {join.replace('s.', 'c.')} AND c.dia = r.dia
+),
+filled AS (
+    SELECT *, LAST_VALUE(rd IGNORE NULLS) OVER w AS last_day, LAST_VALUE(v IGNORE NULLS) OVER w AS last_v
+    FROM joined WINDOW w AS (PARTITION BY {keys} ORDER BY dia ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+series AS (
+    SELECT {keys}, dia,
+        CASE WHEN rd IS NOT NULL THEN v WHEN dia - last_day <= 7 THEN last_v END AS ocupacao_confirmado_uti,
+        (rd IS NULL AND dia - last_day <= 7) AS carried
+    FROM filled
+)"""
+
+
+HOSPITAL_ICU_CARRIED_FORWARD_SQL = f"""
+WITH {CLEAN_CTE}, {_carried_sql("id_hospital")}
+SELECT id_hospital, dia, ocupacao_confirmado_uti, carried FROM series
+"""
+
+STATE_DAILY_ICU_SNAPSHOT_SQL = f"""
+WITH {CLEAN_CTE}, {_carried_sql("estado, id_hospital")}
+SELECT estado, dia, CAST(SUM(ocupacao_confirmado_uti) AS BIGINT) AS icu_snapshot,
+    CAST(COUNT(*) FILTER (WHERE NOT carried) AS BIGINT) AS hospitals_reporting,
+    CAST(COUNT(*) FILTER (WHERE carried) AS BIGINT) AS hospitals_carried
+FROM series WHERE ocupacao_confirmado_uti IS NOT NULL GROUP BY estado, dia
+"""
+
+STATE_ICU_LINEAR_TREND_SQL = f"""
+WITH {CLEAN_CTE},
+p AS (
+    SELECT estado, CAST(data_notificacao - (DATE '2023-06-30' - 27) AS DOUBLE) AS x,
+        CAST(SUM(ocupacao_confirmado_uti + ocupacao_suspeito_uti) AS DOUBLE) AS y
+    FROM clean WHERE data_notificacao BETWEEN DATE '2023-06-30' - 27 AND DATE '2023-06-30'
+    GROUP BY estado, data_notificacao
+)
+SELECT estado, CAST(COUNT(*) AS BIGINT) AS points,
+    CASE WHEN COUNT(*) >= 2 THEN regr_slope(y, x) END AS slope,
+    CASE WHEN COUNT(*) >= 2 THEN regr_intercept(y, x) END AS intercept,
+    AVG(y) AS mean_load
+FROM p GROUP BY estado
+"""
