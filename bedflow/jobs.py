@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bedflow.operators.cleaning import clean_reports as _clean_reports
-from bedflow.plans import analyses, outcomes, quality, series, versions
+from bedflow.plans import analyses, graph, models, outcomes, quality, series, versions
 from bedflow.sources.tables import Inputs, load_inputs
 
 
@@ -242,3 +242,27 @@ def report_delay_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 def submission_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _inputs(spark, base_dir)
     return versions.submission_sessions(i.reports)
+
+
+def shared_submitter_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return graph.shared_submitter_components(i.reports, i.status)
+
+
+def hospital_occupancy_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.hospital_occupancy_clusters(_clean(spark, base_dir))
+
+
+def submission_deletion_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out deletion scores; the model and its held-out AUC are saved in the working folder."""
+    i = _inputs(spark, base_dir)
+    scores, _auc = models.submission_deletion_model(i.reports, i.status, models.deletion_model_dir(spark))
+    return scores
+
+
+def icu_load_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.icu_load_forecast(_clean(spark, base_dir))
+
+
+def report_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.report_anomaly_scores(_inputs(spark, base_dir).reports)
