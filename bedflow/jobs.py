@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bedflow.operators.cleaning import clean_reports as _clean_reports
-from bedflow.plans import analyses, graph, models, outcomes, quality, series, versions
+from bedflow.plans import analyses, batch, graph, models, outcomes, quality, series, versions
+from bedflow.session import new_subdir, work_dir
+from bedflow.sources.tables import table_path
+from bedflow.streaming import jobs as streams
 from bedflow.sources.tables import Inputs, load_inputs
 
 
@@ -18,6 +21,10 @@ def _inputs(spark: SparkSession, base_dir: str) -> Inputs:
     return load_inputs(spark, base_dir)
 
 
+def _output_root(spark: SparkSession, name: str) -> str:
+    return f"{work_dir(spark)}/bedflow/{name}"
+
+
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _inputs(spark, base_dir)
     return _clean_reports(i.reports, i.status, i.locations)
@@ -228,8 +235,9 @@ def latest_report_version(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.latest_report_version(i.reports)
 
 def report_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publishes the version history under the working folder and returns the published table."""
     i = _inputs(spark, base_dir)
-    return versions.report_version_history(i.reports)
+    return batch.publish_version_history(versions.report_version_history(i.reports), _output_root(spark, "history"))
 
 def late_report_share_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _inputs(spark, base_dir)
@@ -266,3 +274,62 @@ def icu_load_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.report_anomaly_scores(_inputs(spark, base_dir).reports)
+
+
+def analysis_batch_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs the clean table and the seven analyses, publishing each under the working folder."""
+    return batch.analysis_batch_run(_inputs(spark, base_dir), _output_root(spark, "analysis_runs"))
+
+
+def raw_report_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publishes quarantine and validated tables under the working folder; returns the quarantine."""
+    return batch.raw_report_validation(_inputs(spark, base_dir), _output_root(spark, "validation"))
+
+
+def _report_source(spark: SparkSession, base_dir: str) -> str:
+    """Stream source for the report table: its folder, or a glob matching the single file."""
+    path = table_path(base_dir, "registro_ocupacao")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{path}*" if fs.isFile(p) else path
+
+
+def streaming_clean_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return streams.run_streaming_clean_reports(spark, _report_source(spark, base_dir), i.status, i.locations,
+                                               new_subdir(spark, "streaming-clean"))
+
+
+def streaming_state_daily_exits(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return streams.run_streaming_state_daily_exits(spark, _report_source(spark, base_dir), i.status, i.locations,
+                                                   new_subdir(spark, "streaming-exits"))
+
+
+def streaming_icu_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return streams.run_streaming_icu_trend(spark, _report_source(spark, base_dir), i.status, i.locations,
+                                           new_subdir(spark, "streaming-trend"))
+
+
+def streaming_hourly_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return streams.run_streaming_hourly_submissions(spark, _report_source(spark, base_dir), i.status,
+                                                    new_subdir(spark, "streaming-hourly"))
+
+
+def streaming_sliding_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streams.run_streaming_sliding_submissions(spark, _report_source(spark, base_dir),
+                                                     new_subdir(spark, "streaming-sliding"))
+
+
+def streaming_late_report_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streams.run_streaming_late_report_alerts(spark, _report_source(spark, base_dir),
+                                                    new_subdir(spark, "streaming-late"))
+
+
+def streaming_deletion_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return streams.run_streaming_deletion_alerts(spark, _report_source(spark, base_dir), i.status,
+                                                 new_subdir(spark, "streaming-deleted"))
