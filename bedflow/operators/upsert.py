@@ -60,8 +60,13 @@ class MergeResult:
     after: DataFrame
 
 
-def merge_batch(spark: SparkSession, store_dir: str, batch_live: DataFrame) -> MergeResult:
-    """Merge live report rows into the winner store, rewriting only the touched update days."""
+def merge_batch(spark: SparkSession, store_dir: str, batch_live: DataFrame, keep_before: bool = True) -> MergeResult:
+    """Merge live report rows into the winner store, rewriting only the touched update days.
+
+    ``keep_before`` materializes the replaced winners of the touched groups
+    (needed by callers that retract them from running totals); without it the
+    returned ``before`` is empty and the merge runs one Spark job fewer.
+    """
     batch_live = batch_live.checkpoint()
     days = [r[0] for r in batch_live.select(UPDATE_DAY).distinct().collect()]
     stored = read_store(spark, store_dir)
@@ -73,11 +78,14 @@ def merge_batch(spark: SparkSession, store_dir: str, batch_live: DataFrame) -> M
         in_days = F.col(UPDATE_DAY).isin(touched_days) if touched_days else F.lit(False)
         if None in days:
             in_days = in_days | F.col(UPDATE_DAY).isNull()
-        touched = batch_live.select(*WINNER_KEY).distinct()
-        before = stored.filter(in_days).join(
-            touched, [stored["id_hospital"] == touched["id_hospital"],
-                      stored[UPDATE_DAY].eqNullSafe(touched[UPDATE_DAY])], "left_semi"
-        ).checkpoint()
+        if keep_before:
+            touched = batch_live.select(*WINNER_KEY).distinct()
+            before = stored.filter(in_days).join(
+                touched, [stored["id_hospital"] == touched["id_hospital"],
+                          stored[UPDATE_DAY].eqNullSafe(touched[UPDATE_DAY])], "left_semi"
+            ).checkpoint()
+        else:
+            before = batch_live.limit(0)
         candidates = stored.filter(in_days).unionByName(batch_live)
     after = latest_per_key(candidates, WINNER_KEY, _newest_first()).checkpoint()
     (after.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

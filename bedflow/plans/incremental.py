@@ -31,7 +31,7 @@ def merge_batches(spark: SparkSession, batches: Iterable[tuple[str, DataFrame]],
     for batch_id, batch in batches:
         if last is not None and batch_id <= last:
             continue
-        merge_batch(spark, f"{state_dir}/winners", live_batch(batch, status))
+        merge_batch(spark, f"{state_dir}/winners", live_batch(batch, status), keep_before=False)
         record_commit(spark, f"{state_dir}/progress", {"batch": batch_id})
         merged += 1
     return merged
