@@ -88,7 +88,9 @@ def merge_batch(spark: SparkSession, store_dir: str, batch_live: DataFrame, keep
             before = batch_live.limit(0)
         candidates = stored.filter(in_days).unionByName(batch_live)
     after = latest_per_key(candidates, WINNER_KEY, _newest_first()).checkpoint()
-    (after.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One file per update day: a day holds at most one winner per facility,
+    # so this shuffle is bounded by the facility count, not the report volume.
+    (after.repartition(UPDATE_DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(UPDATE_DAY).parquet(store_dir))
     new_keys = batch_live.select(*WINNER_KEY).distinct()
     after_touched = after.join(
