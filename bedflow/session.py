@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  AQE re-plans joins from runtime sizes,
 # coalesces small shuffle partitions and splits skewed ones (one facility can
@@ -63,11 +63,16 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def new_subdir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared working folder for one run."""
-    base = work_dir(spark)
-    if base.startswith("file:") or "://" not in base:
-        local = base[len("file:"):] if base.startswith("file:") else base
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    import uuid
-    return f"{base}/{name}-{uuid.uuid4().hex}"
+    """Path of a new folder under the shared working folder; whoever writes to it creates it."""
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared working folder and read it back.
+
+    What is built on the result depends on the stored files alone, so a lost
+    executor never repeats the steps before them.
+    """
+    path = new_subdir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
