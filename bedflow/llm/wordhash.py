@@ -98,3 +98,10 @@ def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
     up, down = _word_powers.get(len(words) + 1)
     sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(words * up[: len(words)])])
     return mix((sums[length:] - sums[:-length]) * down[: len(words) - length + 1])
+
+
+def hash_spans(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash of ``lengths[i]`` words from ``starts[i]`` on; for one length, the same values as hash_runs."""
+    up, down = _word_powers.get(len(words) + 1)
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(words * up[: len(words)])])
+    return mix((sums[starts + lengths] - sums[starts]) * down[starts])
