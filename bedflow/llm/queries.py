@@ -3,10 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bedflow.llm.debruijn import cut_repeats
 from bedflow.llm.setsketch import near_duplicates
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), shingle_words=5, percent=85)
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one holds."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
+    return cut_repeats(documents).select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
