@@ -18,13 +18,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-import hashlib
 import re
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bedflow.llm.wordhash import groups, hash_runs, hash_spans, hash_words
 from bedflow.session import written
@@ -153,5 +153,5 @@ def cut_repeats(documents: DataFrame, window_words: int = 50) -> DataFrame:
     documents = documents.drop("n_words", "n_removed", "kept_text", "spans")
     spans = repeated_spans(documents, window_words).withColumnRenamed("doc_id", "_span_id")
     joined = documents.join(spans, documents["doc_id"] == spans["_span_id"], "left").drop("_span_id")
-    schema = documents.schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
+    schema = StructType(list(documents.schema)).add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
     return joined.mapInArrow(_cut(window_words), schema)
