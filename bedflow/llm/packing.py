@@ -18,47 +18,80 @@ numbers come from counts of slices, so no length is sorted in one task.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedflow.session import written
 
-# Most words whose ids a task remembers.
-_KNOWN_WORDS = 500_000
+# Most words whose ids a Python worker remembers.
+_KNOWN_WORDS = 1_000_000
+
+
+def _packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class _Ids(dict):
-    """Token ids of words as little-endian unsigned 32-bit integers, encoded when first seen."""
+    """Token ids of words as little-endian unsigned 32-bit integers, encoded when first seen.
+
+    Most new words are known ones in capitals or with a comma or full stop behind.  If
+    the tokenizer treats the parts of such words alone, so do we.
+    """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        # How byte-level vocabularies spell the letters that take two bytes.
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = str.maketrans({c: spell(c)[0][0] for c in map(chr, range(128, 256)) if c.isalpha()})
+        self.by_parts = all(self._whole(w) == self._letters(w[:-1].lower()) + self._whole(w[-1]) for w in ("Word,", "An.", "xylem.", "Ýéß,"))
+
+    def _whole(self, word: str) -> bytes:
+        return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def _letters(self, word: str) -> bytes:
+        return _packed([t.id for t in self.tokenizer.model.tokenize(word.translate(self.spelling))])
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if not self.by_parts:
+            ids = self._whole(word)
+        elif word[-1:] in (",", ".") and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif word.isalpha() and max(word) < "\u0100":
+            ids = self._letters(word) if word == word.lower() else self[word.lower()]
+        else:
+            ids = self._whole(word)
         if len(self) < _KNOWN_WORDS:
             self[word] = ids
         return ids
 
 
+@lru_cache(maxsize=1)
+def _known_ids(path: str) -> _Ids:
+    """One memory per Python worker, which serves many tasks."""
+    return _Ids(path)
+
+
 def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096) -> DataFrame:
     """Tokenize every text, add ``end_id`` and cut it into pieces of at most ``capacity`` ids.
 
     ``tokenizer`` is the path of a tokenizers file, readable by every executor, whose
     tokens never span white space and ignore it: each word is then encoded once per
-    task.  Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before
+    worker.  Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before
     it) and ``ids`` (little-endian unsigned 32-bit integers).  A NULL or empty text gives
     one piece with ``end_id`` alone.
     """
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end = _packed([end_id])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Ids(tokenizer)
+        known = _known_ids(tokenizer)
         for batch in batches:
             doc_ids, pieces, starts, ids = [], [], [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
