@@ -120,16 +120,18 @@ def repeated_spans(documents: DataFrame, window_words: int = 50, anchor_words: i
         "doc_id is not null and text is not null")
     paths = documents.mapInArrow(
         _paths(window_words, anchor_words), "doc_id long, anchor long, path long, start int, windows int")
-    shared = paths.groupBy("anchor").agg(
+    # Stored sums leave both sides of the join below to be dealt anew, so that Spark can
+    # split the rows of a passage that very many documents hold.
+    shared = written(paths.groupBy("anchor").agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
-        (F.min("path") != F.max("path")).alias("branches")).filter("first_id < last_id").drop("last_id")
+        (F.min("path") != F.max("path")).alias("branches")).filter("first_id < last_id").drop("last_id"), "shared-anchors")
     found = written(paths.drop("path").join(shared, "anchor"), "shared-paths")
 
     branching = found.filter("branches").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("paths"))
     windows = written(documents.join(branching, "doc_id").mapInArrow(
         _windows(window_words), "doc_id long, anchor long, window long, start int"), "open-windows")
-    first = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter(
-        "first_id < last_id").drop("last_id")
+    first = written(windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter(
+        "first_id < last_id").drop("last_id"), "shared-windows")
     opened = windows.join(first, ["anchor", "window"]).filter("doc_id > first_id")
     compact = found.filter("not branches and doc_id > first_id")
     return compact.select("doc_id", "start", "windows").unionByName(
