@@ -1,109 +1,77 @@
 """Incremental maintenance of the winners of the cleaning step.
 
-The store holds, per (facility, update day), the winning live report row
-(measures as reported, plus ``update_day``), partitioned by ``update_day``.
-Merging a batch of new report rows only reads and rewrites the update days
-the batch touches: the batch's live rows and the stored winners of those
-days compete again under the cleaning rules, and the new winners replace
-those partitions.  Merging is idempotent (the winner of a set of rows does
-not change when the same rows are added again), so a batch replayed after a
-failure leaves the store as it was.
+The store is a log: every merge appends, for each of its batches, the newest live
+report per facility and update day, and then commits the batches one by one.  The
+current winners are the newest rows of the committed batches.  So a merge costs as
+much as its own batches, whatever the store holds, and merging a batch again changes
+nothing, because a winner competing with itself still wins.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bedflow.functions.periods import cast_date
 from bedflow.operators.cleaning import UPDATE_DAY, join_location, join_status, latest_per_key, project_clean, zero_fill
-from bedflow.session import work_dir
 from bedflow.sources.schemas import REPORT_SCHEMA
+from bedflow.sources.sinks import read_commit, record_commit
 
-WINNER_KEY = ["id_hospital", UPDATE_DAY]
-STORE_COLUMNS = [f.name for f in REPORT_SCHEMA.fields] + [UPDATE_DAY]
+BATCH = "batch"
+STORE_SCHEMA = StructType(list(REPORT_SCHEMA)).add(UPDATE_DAY, "date").add(BATCH, "string")
+# After so many merges the next one also rewrites the winners so far, to keep reads short.
+REWRITE_AFTER = 50
 
 
-def _newest_first():
-    return [F.col("atualizado_em").desc_nulls_first(), F.col("_id").desc()]
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return latest_per_key(rows, keys, [F.col("atualizado_em").desc_nulls_first(), F.col("_id").desc()])
 
 
-def live_batch(batch: DataFrame, status: DataFrame) -> DataFrame:
-    """Live report rows of a batch, with their update day."""
-    return join_status(batch, status).withColumn(UPDATE_DAY, cast_date("atualizado_em")).select(*STORE_COLUMNS)
+def last_batch(spark: SparkSession, store: str) -> str | None:
+    """The last committed batch, or None for a new store."""
+    record = read_commit(spark, store)
+    return None if record is None else record[BATCH]
 
 
-def _store_exists(spark: SparkSession, store_dir: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(store_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    # Dynamic partition overwrite moves finished partitions into place at job
-    # commit and writes no marker file, so the folder itself marks the store.
-    return fs.exists(path)
+def read_winners(spark: SparkSession, store: str) -> DataFrame:
+    """The winning live report of every facility and update day, over all committed batches."""
+    record = read_commit(spark, store)
+    if record is None:
+        return spark.createDataFrame([], STORE_SCHEMA)
+    rows = spark.read.schema(STORE_SCHEMA).parquet(*(f"{store}/{f}" for f in record["folders"]))
+    return _newest(rows.filter(F.col(BATCH) <= record[BATCH]), ["id_hospital", UPDATE_DAY])
 
 
-def read_store(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    if not _store_exists(spark, store_dir):
-        return None
-    stored = spark.read.parquet(store_dir)
-    return stored.select(*[F.col(c).cast(REPORT_SCHEMA[c].dataType) if c != UPDATE_DAY else F.col(c).cast("date")
-                           for c in STORE_COLUMNS])
+def merge_reports(reports: DataFrame, status: DataFrame, store: str) -> int:
+    """Merge all batches newer than the last committed one; returns how many.
 
-
-@dataclass
-class MergeResult:
-    """Winners of the touched groups before and after a merge (both may be empty)."""
-
-    before: DataFrame
-    after: DataFrame
-
-
-def merge_batch(spark: SparkSession, store_dir: str, batch_live: DataFrame, keep_before: bool = True) -> MergeResult:
-    """Merge live report rows into the winner store, rewriting only the touched update days.
-
-    ``keep_before`` materializes the replaced winners of the touched groups
-    (needed by callers that retract them from running totals); without it the
-    returned ``before`` is empty and the merge runs one Spark job fewer.
+    ``reports`` has the report columns and ``batch``, a string that orders the batches.
+    One Spark job finds the winners of all pending batches.  Each batch then becomes
+    visible with a commit of its own, in order, so a stop leaves whole batches only.
     """
-    batch_live = batch_live.checkpoint()
-    days = [r[0] for r in batch_live.select(UPDATE_DAY).distinct().collect()]
-    stored = read_store(spark, store_dir)
-    if stored is None:
-        before = batch_live.limit(0)
-        candidates = batch_live
-    else:
-        touched_days = [d for d in days if d is not None]
-        in_days = F.col(UPDATE_DAY).isin(touched_days) if touched_days else F.lit(False)
-        if None in days:
-            in_days = in_days | F.col(UPDATE_DAY).isNull()
-        if keep_before:
-            touched = batch_live.select(*WINNER_KEY).distinct()
-            before = stored.filter(in_days).join(
-                touched, [stored["id_hospital"] == touched["id_hospital"],
-                          stored[UPDATE_DAY].eqNullSafe(touched[UPDATE_DAY])], "left_semi"
-            ).checkpoint()
-        else:
-            before = batch_live.limit(0)
-        candidates = stored.filter(in_days).unionByName(batch_live)
-    after = latest_per_key(candidates, WINNER_KEY, _newest_first()).checkpoint()
-    # One file per update day: a day holds at most one winner per facility,
-    # so this shuffle is bounded by the facility count, not the report volume.
-    (after.repartition(UPDATE_DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(UPDATE_DAY).parquet(store_dir))
-    new_keys = batch_live.select(*WINNER_KEY).distinct()
-    after_touched = after.join(
-        new_keys, [after["id_hospital"] == new_keys["id_hospital"], after[UPDATE_DAY].eqNullSafe(new_keys[UPDATE_DAY])],
-        "left_semi",
-    )
-    return MergeResult(before=before, after=after_touched)
-
-
-def clean_from_store(stored: DataFrame, locations: DataFrame) -> DataFrame:
+    spark = reports.sparkSession
+    record = read_commit(spark, store) or {BATCH: None, "folders": []}
+    pending = reports.filter(F.col(BATCH).isNotNull())
+    if record[BATCH] is not None:
+        pending = pending.filter(F.col(BATCH) > record[BATCH])
+    batches = [r[0] for r in pending.select(BATCH).distinct().orderBy(BATCH).collect()]
+    if not batches:
+        return 0
+    live = join_status(pending, status).withColumn(UPDATE_DAY, cast_date("atualizado_em")).select(STORE_SCHEMA.names)
+    rows, folders = _newest(live, [BATCH, "id_hospital", UPDATE_DAY]), record["folders"]
+    if len(folders) >= REWRITE_AFTER:
+        rows, folders = rows.unionByName(read_winners(spark, store)), []
+    folder = f"rows-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{store}/{folder}")
+    number = None
+    for batch in batches:
+        number = record_commit(spark, store, {BATCH: batch, "folders": [*folders, folder]}, number)
+    return len(batches)
+
+
+def clean_from_winners(winners: DataFrame, locations: DataFrame) -> DataFrame:
     """The clean table from stored winners: zero-filled, located, dates."""
-    return project_clean(join_location(zero_fill(stored.drop(UPDATE_DAY)), locations))
-
-
-def default_state_dir(spark: SparkSession, name: str) -> str:
-    return f"{work_dir(spark)}/bedflow/{name}"
+    return project_clean(join_location(zero_fill(winners.drop(UPDATE_DAY, BATCH)), locations))

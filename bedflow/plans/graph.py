@@ -1,13 +1,8 @@
 """Connected components of facilities linked by shared e-mail submitter accounts.
 
-Facilities and accounts form a bipartite graph.  Components are found by
-minimum-label propagation, alternating two grouped aggregations (each
-account takes the smallest label of its facilities; each facility the
-smallest label of its accounts) until no label changes.  A hot account used
-by thousands of facilities is just a large group of a partially aggregated
-``groupBy``; no pairs of facilities are ever built.  Labels are checkpointed
-every few rounds so the lineage stays short and a lost executor recomputes
-only the rounds since the last checkpoint.
+Each facility is linked with the smallest facility of each of its accounts.  That
+joins the same facilities as linking all that share an account, with one row per
+facility and account.
 """
 
 from __future__ import annotations
@@ -16,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedflow.functions.classify import USER_EMAIL, classify_user, submitter_account
-from bedflow.session import work_dir
+from bedflow.operators.components import connected_components
+from bedflow.session import written
 
 
 def email_edges(reports: DataFrame, status: DataFrame) -> DataFrame:
@@ -29,41 +25,13 @@ def email_edges(reports: DataFrame, status: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_components(edges: DataFrame, node: str = "id_hospital", link: str = "account",
-                         checkpoint_every: int = 3, max_rounds: int = 200) -> DataFrame:
-    """Smallest ``node`` id of the component of every node of a bipartite edge list."""
-    spark = edges.sparkSession
-    work_dir(spark)
-    edges = edges.select(node, link).distinct().checkpoint()
-    labels = edges.select(node).distinct().withColumn("label", F.col(node))
-    cached = None
-    for round_no in range(1, max_rounds + 1):
-        link_labels = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("label"))
-        proposed = edges.join(link_labels, link).groupBy(node).agg(F.min("label").alias("_new"))
-        updated = labels.join(proposed, node, "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label"),
-            (F.col("_new") < F.col("label")).alias("_changed"),
-        )
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.cache()
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        if cached is not None:
-            cached.unpersist()
-        cached = updated if round_no % checkpoint_every else None
-        labels = updated.select(node, "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
 def shared_submitter_components(reports: DataFrame, status: DataFrame) -> DataFrame:
     """Facilities grouped into components linked by shared e-mail accounts."""
-    edges = email_edges(reports, status)
-    labels = connected_components(edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    edges = written(email_edges(reports, status), "submitter-accounts")
+    smallest = edges.groupBy("account").agg(F.min("id_hospital").alias("smallest"))
+    linked = connected_components(edges.join(smallest, "account"), "id_hospital", "smallest")
     accounts = edges.groupBy("id_hospital").agg(F.count(F.lit(1)).alias("accounts"))
-    return labels.join(sizes, "label").join(accounts, "id_hospital").select(
-        "id_hospital", F.col("label").alias("component_id"), "component_size", "accounts"
-    )
+    labels = accounts.join(linked, accounts["id_hospital"] == linked["node"], "left").select(
+        "id_hospital", F.coalesce("component", "id_hospital").alias("component_id"), "accounts")
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("id_hospital", "component_id", "component_size", "accounts")

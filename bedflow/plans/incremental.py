@@ -1,52 +1,18 @@
-"""Keep the stored clean table current by merging batches of new report versions.
-
-Batches arrive in order with increasing ids (for example the calendar date
-of their write time).  Each batch is merged into the winner store (see
-:mod:`bedflow.operators.upsert`), then a write-once commit records it as the
-last merged batch.  A restarted run skips batches up to the recorded one and
-continues with the first unmerged batch; a batch merged but not yet recorded
-is merged again, which changes nothing.
-"""
+"""Keep the stored clean table current by merging batches of new report versions."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
-
-from bedflow.operators.upsert import clean_from_store, live_batch, merge_batch, read_store
-from bedflow.sources.sinks import read_commit, record_commit
-
-
-def last_merged_batch(spark: SparkSession, state_dir: str):
-    record = read_commit(spark, f"{state_dir}/progress")
-    return None if record is None else record["batch"]
-
-
-def merge_batches(spark: SparkSession, batches: Iterable[tuple[str, DataFrame]], status: DataFrame,
-                  state_dir: str) -> int:
-    """Merge every batch newer than the last recorded one; returns how many were merged."""
-    last = last_merged_batch(spark, state_dir)
-    merged = 0
-    for batch_id, batch in batches:
-        if last is not None and batch_id <= last:
-            continue
-        merge_batch(spark, f"{state_dir}/winners", live_batch(batch, status), keep_before=False)
-        record_commit(spark, f"{state_dir}/progress", {"batch": batch_id})
-        merged += 1
-    return merged
+from pyspark.sql import DataFrame
 
+from bedflow.operators.upsert import clean_from_winners, merge_reports, read_winners
 
-def stored_clean_table(spark: SparkSession, state_dir: str, locations: DataFrame) -> DataFrame:
-    """The clean table as currently stored."""
-    stored = read_store(spark, f"{state_dir}/winners")
-    if stored is None:
-        raise FileNotFoundError(f"nothing merged under {state_dir}")
-    return clean_from_store(stored, locations)
 
+def incremental_clean_upsert(reports: DataFrame, status: DataFrame, locations: DataFrame, store: str) -> DataFrame:
+    """Merge the pending batches of ``reports`` and return the clean table over all batches so far.
 
-def incremental_clean_upsert(spark: SparkSession, batches: Iterable[tuple[str, DataFrame]], status: DataFrame,
-                             locations: DataFrame, state_dir: str) -> DataFrame:
-    """Merge the batches in order and return the stored clean table after the last one."""
-    merge_batches(spark, batches, status, state_dir)
-    return stored_clean_table(spark, state_dir, locations)
+    ``batch`` orders the batches, for example by the calendar date of their write time.
+    Batches up to the last one committed in ``store`` are skipped, so a stopped run
+    continues where it was.
+    """
+    merge_reports(reports, status, store)
+    return clean_from_winners(read_winners(reports.sparkSession, store), locations)

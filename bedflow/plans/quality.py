@@ -317,11 +317,12 @@ def approx_distinct_accounts_by_origin(status: DataFrame, lg_nominal_entries: in
     A mergeable theta sketch per group: exact while a group holds fewer than
     ``2**lg_nominal_entries`` accounts, a fixed-size sample of hashes beyond
     that (relative error about ``1 / sqrt(2**lg_nominal_entries)``), so the
-    cost per group stays bounded however many accounts exist.
+    cost per group stays bounded however many accounts exist.  Sketches skip
+    empty strings, hence the leading sign; NULL accounts are not counted.
     """
     per = status.groupBy("origem").agg(
         F.count(F.lit(1)).alias("status_rows"),
-        F.theta_sketch_agg("usuario_sistema", lg_nominal_entries).alias("_sketch"),
+        F.theta_sketch_agg(F.concat(F.lit("="), "usuario_sistema"), lg_nominal_entries).alias("_sketch"),
     )
     estimate = F.theta_sketch_estimate("_sketch").cast("double")
     return per.select("origem", "status_rows", estimate.alias("distinct_accounts_est"))
@@ -343,19 +344,6 @@ def frequent_reporting_hospitals(reports: DataFrame, min_share_pct: float = 1.0)
 # DuckDB statements of the same results, used by the test-suite.
 # ---------------------------------------------------------------------------
 
-_USER_CLASS = """CASE
-            WHEN regexp_matches(usuario_sistema, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\\.[a-zA-Z]{2,}') THEN 'Email'
-            WHEN regexp_matches(usuario_sistema, '^[A-Za-z]{2,}$') THEN 'Sigla'
-            WHEN regexp_matches(usuario_sistema, '^[0-9]+$') THEN 'Numérico'
-            WHEN usuario_sistema IS NULL OR usuario_sistema = '' THEN 'Vazio'
-            ELSE 'Outro'
-        END"""
-
-_PLACE_CLASS = """CASE
-            WHEN estado = estado_notificacao AND municipio = municipio_notificacao THEN 'Igual'
-            WHEN estado_notificacao IS NULL OR municipio_notificacao IS NULL THEN 'Não informado'
-            ELSE 'Diferente'
-        END"""
 
 _TRIM = "regexp_replace(regexp_replace({0}, '^[ \\t\\n\\r\\f\\v]+', ''), '[ \\t\\n\\r\\f\\v]+$', '')"
 
@@ -477,16 +465,6 @@ FROM r JOIN dr ON r.id_hospital = dr.id_hospital
 GROUP BY r.id_hospital
 """
 
-FACILITY_CODE_QUALITY_SQL = f"""
-SELECT CASE
-        WHEN regexp_matches(cnes, '^[0-9]{{7}}$') THEN 'CNES Válido'
-        WHEN cnes IS NULL OR cnes = '' THEN 'CNES Vazio'
-        ELSE 'CNES Inválido'
-    END AS tipo_cnes,
-    COALESCE(regexp_matches({_TRIM.format('cnes')}, '^[0-9]{{7}}$'), FALSE) AS trimmed_valid,
-    CAST(COUNT(*) AS BIGINT) AS rows, CAST(COUNT(DISTINCT id_hospital) AS BIGINT) AS hospitals
-FROM hospital GROUP BY 1, 2
-"""
 
 SHARED_FACILITY_CODES_SQL = f"""
 SELECT {_TRIM.format('cnes')} AS cnes_code, CAST(COUNT(DISTINCT id_hospital) AS BIGINT) AS hospitals,
@@ -495,11 +473,6 @@ FROM hospital WHERE {_TRIM.format('cnes')} <> ''
 GROUP BY 1 HAVING COUNT(DISTINCT id_hospital) >= 2
 """
 
-LOCATION_AGREEMENT_PROFILE_SQL = f"""
-SELECT {_PLACE_CLASS} AS local_vs_notificacao, CAST(COUNT(*) AS BIGINT) AS rows,
-    CAST(COUNT(DISTINCT id_local) AS BIGINT) AS ids
-FROM localidade GROUP BY 1
-"""
 
 MUNICIPALITY_NAMESAKES_SQL = """
 SELECT municipio, CAST(COUNT(DISTINCT estado) AS BIGINT) AS states, CAST(COUNT(DISTINCT id_local) AS BIGINT) AS ids
@@ -514,13 +487,6 @@ FROM localidade WHERE estado IS NOT NULL AND municipio IS NOT NULL
 GROUP BY estado, municipio HAVING COUNT(DISTINCT id_local) >= 2
 """
 
-USER_TYPE_PROFILE_SQL = f"""
-SELECT origem, {_USER_CLASS} AS tipo_usuario, CAST(COUNT(*) AS BIGINT) AS status_rows,
-    CAST(COUNT(*) FILTER (WHERE excluido) AS BIGINT) AS deleted_rows,
-    CAST(COUNT(*) FILTER (WHERE excluido IS NULL) AS BIGINT) AS null_flag_rows,
-    CAST(COUNT(DISTINCT usuario_sistema) AS BIGINT) AS distinct_accounts
-FROM status_envio GROUP BY 1, 2
-"""
 
 ORIGIN_MONTHLY_VOLUME_SQL = """
 SELECT s.origem, CAST(date_trunc('month', r.criado_em) AS DATE) AS month, CAST(COUNT(*) AS BIGINT) AS pairs,

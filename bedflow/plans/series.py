@@ -247,16 +247,20 @@ def state_icu_linear_trend(clean: DataFrame, end_day: str = "2023-06-30", days:
 def per_state_report_sample(clean: DataFrame, per_state: int = 1000, seed: int = 42) -> DataFrame:
     """A uniform sample of up to ``per_state`` clean rows per state, reproducible by seed.
 
-    Each row gets a seeded hash of its contents as a random key and the
-    smallest keys per state are kept.  The ``row_number`` limit is applied per
-    map task before the shuffle, so at most ``per_state`` rows per state and
-    task are moved.
+    Each row gets a seeded hash of its contents and of its number among equal rows,
+    and the smallest hashes per state are kept.  They are found in two steps, first in
+    slices of each state, so that no task takes rows from all others.
     """
     cols = ["estado", "municipio", "id_hospital", "data_notificacao", "atualizado_em",
             "ocupacao_confirmado_uti", "saida_confirmada_obitos", "saida_confirmada_altas"]
-    keyed = clean.select(*cols, F.xxhash64(F.lit(seed), *clean.columns).alias("_k"))
-    w = Window.partitionBy("estado").orderBy("_k")
-    return keyed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= per_state).select(*cols)
+    # Equal rows are counted before they are numbered, so a row repeated very often is one row here.
+    counted = clean.groupBy(*clean.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies")))
+    keyed = numbered.select(*cols, F.xxhash64(F.lit(seed), "_copy", *clean.columns).alias("_k"))
+    for keys in (["estado", F.pmod("_k", F.lit(64))], ["estado"]):
+        smallest = Window.partitionBy(*keys).orderBy("_k")
+        keyed = keyed.withColumn("_rn", F.row_number().over(smallest)).filter(F.col("_rn") <= per_state).drop("_rn")
+    return keyed.select(*cols)
 
 
 # ---------------------------------------------------------------------------

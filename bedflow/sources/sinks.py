@@ -1,11 +1,10 @@
 """Atomic, versioned table writes.
 
 Each write goes to a fresh folder ``<table>/v-<id>`` that nobody reads yet.
-It becomes current only when a new, write-once commit file
-``<table>/_commits/<seq>.json`` naming it is created; readers take the
-highest commit.  Creating a file that must not exist is atomic on HDFS and on
-object stores, so a reader sees either the old or the new version, and a
-failed or repeated run never leaves a half-written current table.  Nothing
+It becomes current only when a new commit file ``<table>/_commits/<seq>.json``
+naming it is moved into place; readers take the highest commit.  Where the file
+system renames atomically, a reader sees either the old or the new version, and
+a failed or repeated run never leaves a half-written current table.  Nothing
 is deleted: superseded versions stay until an operator removes them.
 """
 
@@ -53,15 +52,25 @@ def read_commit(spark: SparkSession, table_dir: str) -> dict | None:
     return json.loads(text)
 
 
-def record_commit(spark: SparkSession, table_dir: str, record: dict) -> None:
-    numbers = _commit_numbers(spark, table_dir)
-    seq = numbers[-1] + 1 if numbers else 0
-    fs, p = _fs(spark, f"{table_dir}/{COMMITS}/{seq:010d}.json")
-    out = fs.create(p, False)
+def record_commit(spark: SparkSession, table_dir: str, record: dict, after: int | None = None) -> int:
+    """Make ``record`` the latest commit and return its number.
+
+    The text is written under another name first, so a reader never meets a part of it,
+    and what a stopped writer leaves behind is no commit.  The rename fails if another
+    writer took the number.  ``after`` is the number of the latest commit, if known.
+    """
+    if after is None:
+        after = max(_commit_numbers(spark, table_dir), default=-1)
+    fs, draft = _fs(spark, f"{table_dir}/{COMMITS}/draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(json.dumps(record, sort_keys=True).encode("utf-8")))
     finally:
         out.close()
+    _, final = _fs(spark, f"{table_dir}/{COMMITS}/{after + 1:010d}.json")
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise FileExistsError(f"another writer committed {after + 1} to {table_dir}")
+    return after + 1
 
 
 def publish(df: DataFrame, table_dir: str, extra: dict | None = None, partition_by: list[str] | None = None,

@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from bedflow.functions.metrics import percent_deviation, to_double
 from bedflow.operators.aggregates import DEATHS, DISCHARGES, ICU_TREND_MEASURES, added
 from bedflow.operators.cleaning import UPDATE_DAY, drop_deleted, join_location, zero_fill
-from bedflow.operators.upsert import clean_from_store, live_batch, merge_batch, read_store
+from bedflow.operators.upsert import clean_from_winners, last_batch, merge_reports, read_winners
 from bedflow.operators.windows import trailing_mean_units
 from bedflow.functions.periods import cast_date
 from bedflow.sources.schemas import REPORT_SCHEMA
-from bedflow.sources.sinks import publish, read_current
+from bedflow.plans.analyses import icu_trend
+from bedflow.sources.sinks import publish, read_commit, read_current, record_commit
 
 
 def report_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,89 +51,65 @@ def _run(writer, checkpoint: str):
 # Clean table, daily exits and ICU trend from the winner store
 # ---------------------------------------------------------------------------
 
-def _located_contributions(winners: DataFrame, locations: DataFrame, keys: list, values: dict) -> DataFrame:
-    rows = join_location(zero_fill(winners.drop(UPDATE_DAY)), locations).withColumn(
-        "data_notificacao", cast_date("data_notificacao")
-    )
-    return rows.groupBy(*keys).agg(*[F.sum(added(cols)).alias(name) for name, cols in values.items()])
+def _merge_stream(spark: SparkSession, source: str, status: DataFrame, state_dir: str, max_files: int | None,
+                  publish_result=None) -> str:
+    """Merge the report stream into the winner store, one batch per micro-batch; returns the store.
+
+    ``publish_result`` is called with the store after every micro-batch, and once more at the
+    end if the last run stopped between a merge and its result.
+    """
+    store, results = f"{state_dir}/winners", f"{state_dir}/published"
 
+    def publish_current() -> None:
+        if publish_result is not None:
+            publish_result(store)
+            record_commit(spark, results, {"batch": last_batch(spark, store)})
 
-def _apply_delta(spark: SparkSession, totals_dir: str, merge, locations, keys: list, values: dict) -> None:
-    """Add new winners' contributions and retract replaced winners' ones, then publish."""
-    plus = _located_contributions(merge.after, locations, keys, values)
-    minus = _located_contributions(merge.before, locations, keys, values).select(
-        *keys, *[(-F.col(v)).alias(v) for v in values]
-    )
-    try:
-        current = read_current(spark, totals_dir)
-    except FileNotFoundError:
-        current = None
-    parts = [plus, minus] + ([current] if current is not None else [])
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    totals = merged.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values], F.count(F.lit(1)).alias("_n"))
-    publish(totals.drop("_n"), totals_dir)
+    def merge(batch: DataFrame, epoch: int) -> None:
+        merge_reports(batch.withColumn("batch", F.lit(f"{epoch:020d}")), status, store)
+        publish_current()
+
+    _run(report_stream(spark, source, max_files).writeStream.foreachBatch(merge), f"{state_dir}/checkpoint")
+    if (read_commit(spark, results) or {"batch": ""})["batch"] != last_batch(spark, store):
+        publish_current()
+    return store
 
 
 def run_streaming_clean_reports(spark: SparkSession, source: str, status: DataFrame, locations: DataFrame,
                                 state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the winner store from the report stream; return the clean table."""
-    store = f"{state_dir}/winners"
-
-    def merge(batch: DataFrame, _epoch: int) -> None:
-        merge_batch(batch.sparkSession, store, live_batch(batch, status))
-
-    stream = report_stream(spark, source, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(merge), f"{state_dir}/checkpoint")
-    return clean_from_store(read_store(spark, store), locations)
-
-
-EXIT_VALUES = {"deaths": DEATHS, "discharges": DISCHARGES}
+    store = _merge_stream(spark, source, status, state_dir, max_files_per_trigger)
+    return clean_from_winners(read_winners(spark, store), locations)
 
 
 def run_streaming_state_daily_exits(spark: SparkSession, source: str, status: DataFrame, locations: DataFrame,
                                     state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Deaths and discharges per state and notification day, with retraction of replaced winners."""
-    store, totals = f"{state_dir}/winners", f"{state_dir}/totals"
-    keys = ["estado", "data_notificacao"]
-
-    def merge(batch: DataFrame, _epoch: int) -> None:
-        result = merge_batch(batch.sparkSession, store, live_batch(batch, status))
-        _apply_delta(batch.sparkSession, totals, result, locations, keys, EXIT_VALUES)
+    """Deaths and discharges per state and notification day over the current winners.
 
-    stream = report_stream(spark, source, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(merge), f"{state_dir}/checkpoint")
-    return read_current(spark, totals).select(*keys, F.col("deaths").cast("bigint"),
-                                              F.col("discharges").cast("bigint"))
+    Totals are summed anew from the winners, so a replaced report leaves nothing behind and a
+    stop between two writes loses nothing.
+    """
+    totals, keys = f"{state_dir}/totals", ["estado", "data_notificacao"]
 
+    def result(store: str) -> None:
+        clean = clean_from_winners(read_winners(spark, store), locations)
+        publish(clean.groupBy(*keys).agg(F.sum(added(DEATHS)).cast("bigint").alias("deaths"),
+                                         F.sum(added(DISCHARGES)).cast("bigint").alias("discharges")), totals)
 
-def icu_trend_from_daily(daily: DataFrame, rows: int = 7) -> DataFrame:
-    """The ICU trend from a table of daily totals (``data_notificacao``, ``total_leitos_uti_dia``)."""
-    mean_units = trailing_mean_units("total_leitos_uti_dia", "data_notificacao", rows)
-    return daily.withColumn("_m", mean_units).select(
-        "data_notificacao",
-        F.col("total_leitos_uti_dia").cast("bigint").alias("total_leitos_uti_dia"),
-        to_double(F.col("_m") / F.lit(100)).alias("media_movel_7d_uti"),
-        to_double(percent_deviation(F.col("total_leitos_uti_dia"), F.col("_m"))).alias("variacao_pct_vs_media_movel"),
-    ).orderBy(F.col("data_notificacao").asc_nulls_last())
+    _merge_stream(spark, source, status, state_dir, max_files_per_trigger, result)
+    return read_current(spark, totals)
 
 
 def run_streaming_icu_trend(spark: SparkSession, source: str, status: DataFrame, locations: DataFrame,
                             state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep daily ICU totals current and republish the trend after every micro-batch."""
-    store, totals, trend = f"{state_dir}/winners", f"{state_dir}/daily", f"{state_dir}/trend"
-    values = {"total_leitos_uti_dia": ICU_TREND_MEASURES}
-
-    def merge(batch: DataFrame, _epoch: int) -> None:
-        s = batch.sparkSession
-        result = merge_batch(s, store, live_batch(batch, status))
-        _apply_delta(s, totals, result, locations, ["data_notificacao"], values)
-        publish(icu_trend_from_daily(read_current(s, totals)), trend, single_file=True)
-
-    stream = report_stream(spark, source, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(merge), f"{state_dir}/checkpoint")
-    return read_current(spark, trend)
+    """Republish the ICU trend over the current winners after every micro-batch."""
+    trend = f"{state_dir}/trend"
+
+    def result(store: str) -> None:
+        publish(icu_trend(clean_from_winners(read_winners(spark, store), locations)), trend, single_file=True)
+
+    _merge_stream(spark, source, status, state_dir, max_files_per_trigger, result)
+    return read_current(spark, trend).orderBy(F.col("data_notificacao").asc_nulls_last())
 
 
 # ---------------------------------------------------------------------------

@@ -5,11 +5,17 @@ way and resumes.
 """
 
 import collections
+import functools
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from bedflow.operators.cleaning import clean_reports
-from bedflow.plans.incremental import last_merged_batch, merge_batches, stored_clean_table
+from bedflow.operators import upsert
+from bedflow.operators.upsert import clean_from_winners, last_batch, merge_reports, read_winners
 from tests.builders import locations_df, report, reports_df, status_df
 
 ROWS = [
@@ -40,6 +46,15 @@ def _batches():
     return [(day, by_day[day]) for day in sorted(by_day)]
 
 
+def _delivered(spark, batches):
+    frames = [reports_df(spark, rows).withColumn("batch", F.lit(day)) for day, rows in batches]
+    return functools.reduce(DataFrame.unionByName, frames)
+
+
+def _stored(spark, state, locations):
+    return clean_from_winners(read_winners(spark, state), locations)
+
+
 def _status(spark):
     live = [(i, False, "API", "user@example.org") for i in (1, 2, 3, 4, 6, 7)]
     return status_df(spark, live + [(5, True, "API", "user@example.org")])
@@ -59,22 +74,49 @@ def test_store_equals_rebuild_after_every_batch_and_replay(spark):
     delivered = []
     for day, rows in _batches():
         delivered += rows
-        merge_batches(spark, [(day, reports_df(spark, rows))], status, state)
+        merge_reports(_delivered(spark, [(day, rows)]), status, state)
         want = clean_reports(reports_df(spark, delivered), status, locations)
-        assert _bag(stored_clean_table(spark, state, locations)) == _bag(want)
-    before = _bag(stored_clean_table(spark, state, locations))
+        assert _bag(_stored(spark, state, locations)) == _bag(want)
+    before = _bag(_stored(spark, state, locations))
     # Replaying every batch is skipped by the progress record.
-    replay = [(day, reports_df(spark, rows)) for day, rows in _batches()]
-    assert merge_batches(spark, replay, status, state) == 0
-    assert _bag(stored_clean_table(spark, state, locations)) == before
+    assert merge_reports(_delivered(spark, _batches()), status, state) == 0
+    assert _bag(_stored(spark, state, locations)) == before
 
 
 def test_resume_after_a_stop_continues_with_the_first_unmerged_batch(spark):
     status, locations = _status(spark), _locations(spark)
     state = os.path.join(tempfile.mkdtemp(prefix="inc-test-"), "state")
-    batches = [(day, reports_df(spark, rows)) for day, rows in _batches()]
-    assert merge_batches(spark, batches[:1], status, state) == 1
-    assert last_merged_batch(spark, state) == batches[0][0]
-    assert merge_batches(spark, batches, status, state) == len(batches) - 1
+    batches = _batches()
+    assert merge_reports(_delivered(spark, batches[:1]), status, state) == 1
+    assert last_batch(spark, state) == batches[0][0]
+    assert merge_reports(_delivered(spark, batches), status, state) == len(batches) - 1
     want = clean_reports(reports_df(spark, ROWS), status, locations)
-    assert _bag(stored_clean_table(spark, state, locations)) == _bag(want)
+    assert _bag(_stored(spark, state, locations)) == _bag(want)
+
+
+def test_first_batch_of_deleted_reports_only(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "REWRITE_AFTER", 2)
+    status, locations = _status(spark), _locations(spark)
+    state = os.path.join(tempfile.mkdtemp(prefix="inc-test-"), "state")
+    batches = [("0", [ROWS[4]]), *_batches()]
+    for batch in batches:
+        assert merge_reports(_delivered(spark, [batch]), status, state) == 1
+    assert _bag(_stored(spark, state, locations)) == _bag(clean_reports(reports_df(spark, ROWS), status, locations))
+
+
+def test_stop_between_write_and_commit_loses_nothing(spark, monkeypatch):
+    status, locations = _status(spark), _locations(spark)
+    state = os.path.join(tempfile.mkdtemp(prefix="inc-test-"), "state")
+    batches = _batches()
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    merge_reports(_delivered(spark, batches[:1]), status, state)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(upsert, "record_commit", stopped)
+        merge_reports(_delivered(spark, batches), status, state)
+    first = [r for _, rows in batches[:1] for r in rows]
+    assert _bag(_stored(spark, state, locations)) == _bag(clean_reports(reports_df(spark, first), status, locations))
+    merge_reports(_delivered(spark, batches), status, state)
+    assert _bag(_stored(spark, state, locations)) == _bag(clean_reports(reports_df(spark, ROWS), status, locations))
