@@ -1,7 +1,7 @@
 """Incremental maintenance of the winners of the cleaning step.
 
 The store is a log: every merge appends, for each of its batches, the newest live
-report per facility and update day, and then commits the batches one by one.  The
+report per facility and update day, and then commits them together.  The
 current winners are the newest rows of the committed batches.  So a merge costs as
 much as its own batches, whatever the store holds, and merging a batch again changes
 nothing, because a winner competing with itself still wins.
@@ -36,21 +36,25 @@ def last_batch(spark: SparkSession, store: str) -> str | None:
     return None if record is None else record[BATCH]
 
 
-def read_winners(spark: SparkSession, store: str) -> DataFrame:
-    """The winning live report of every facility and update day, over all committed batches."""
+def read_winners(spark: SparkSession, store: str, until: str | None = None) -> DataFrame:
+    """The winning live report of every facility and update day.
+
+    All committed batches count, or those up to ``until``; batches merged before the last
+    rewrite of the store can no longer be told apart.
+    """
     record = read_commit(spark, store)
     if record is None:
         return spark.createDataFrame([], STORE_SCHEMA)
     rows = spark.read.schema(STORE_SCHEMA).parquet(*(f"{store}/{f}" for f in record["folders"]))
-    return _newest(rows.filter(F.col(BATCH) <= record[BATCH]), ["id_hospital", UPDATE_DAY])
+    return _newest(rows.filter(F.col(BATCH) <= min(until or record[BATCH], record[BATCH])), ["id_hospital", UPDATE_DAY])
 
 
 def merge_reports(reports: DataFrame, status: DataFrame, store: str) -> int:
     """Merge all batches newer than the last committed one; returns how many.
 
     ``reports`` has the report columns and ``batch``, a string that orders the batches.
-    One Spark job finds the winners of all pending batches.  Each batch then becomes
-    visible with a commit of its own, in order, so a stop leaves whole batches only.
+    One Spark job finds the winners of all pending batches, and one commit makes them
+    visible, so a stop never leaves a part of a batch.
     """
     spark = reports.sparkSession
     record = read_commit(spark, store) or {BATCH: None, "folders": []}
@@ -66,9 +70,7 @@ def merge_reports(reports: DataFrame, status: DataFrame, store: str) -> int:
         rows, folders = rows.unionByName(read_winners(spark, store)), []
     folder = f"rows-{uuid.uuid4().hex}"
     rows.write.parquet(f"{store}/{folder}")
-    number = None
-    for batch in batches:
-        number = record_commit(spark, store, {BATCH: batch, "folders": [*folders, folder]}, number)
+    record_commit(spark, store, {BATCH: batches[-1], "folders": [*folders, folder]})
     return len(batches)
 
 

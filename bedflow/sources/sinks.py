@@ -52,25 +52,23 @@ def read_commit(spark: SparkSession, table_dir: str) -> dict | None:
     return json.loads(text)
 
 
-def record_commit(spark: SparkSession, table_dir: str, record: dict, after: int | None = None) -> int:
-    """Make ``record`` the latest commit and return its number.
+def record_commit(spark: SparkSession, table_dir: str, record: dict) -> None:
+    """Make ``record`` the latest commit.
 
     The text is written under another name first, so a reader never meets a part of it,
     and what a stopped writer leaves behind is no commit.  The rename fails if another
-    writer took the number.  ``after`` is the number of the latest commit, if known.
+    writer took the number.
     """
-    if after is None:
-        after = max(_commit_numbers(spark, table_dir), default=-1)
+    number = max(_commit_numbers(spark, table_dir), default=-1) + 1
     fs, draft = _fs(spark, f"{table_dir}/{COMMITS}/draft-{uuid.uuid4().hex}")
     out = fs.create(draft, False)
     try:
         out.write(bytearray(json.dumps(record, sort_keys=True).encode("utf-8")))
     finally:
         out.close()
-    _, final = _fs(spark, f"{table_dir}/{COMMITS}/{after + 1:010d}.json")
+    _, final = _fs(spark, f"{table_dir}/{COMMITS}/{number:010d}.json")
     if fs.exists(final) or not fs.rename(draft, final):
-        raise FileExistsError(f"another writer committed {after + 1} to {table_dir}")
-    return after + 1
+        raise FileExistsError(f"another writer committed {number} to {table_dir}")
 
 
 def publish(df: DataFrame, table_dir: str, extra: dict | None = None, partition_by: list[str] | None = None,
