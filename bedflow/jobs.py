@@ -1,20 +1,21 @@
 """Runnable jobs: each takes a session and the folder holding the input tables.
 
-These are the entry points a scheduler (or ``python -m bedflow``) calls.  Each
-one reads the four tables with their declared types, builds the clean table
-where needed and returns the result as a lazy DataFrame.
+These are the entry points a scheduler calls.  Analyses of clean reports read the
+stored clean table, which is built again only when its input tables have changed.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from bedflow.operators.cleaning import clean_reports as _clean_reports
-from bedflow.plans import analyses, batch, graph, models, outcomes, quality, series, versions
+from bedflow.plans import analyses, batch, graph, models, outcomes, quality, rates, series, stored, versions
 from bedflow.session import new_subdir, work_dir
-from bedflow.sources.tables import table_path
+from bedflow.sources.schemas import CAPACITY_SCHEMA, POPULATION_SCHEMA
+from bedflow.sources.sinks import publish, read_current
+from bedflow.sources.tables import Inputs, load_inputs, read_table, table_path
 from bedflow.streaming import jobs as streams
-from bedflow.sources.tables import Inputs, load_inputs
 
 
 def _inputs(spark: SparkSession, base_dir: str) -> Inputs:
@@ -26,8 +27,8 @@ def _output_root(spark: SparkSession, name: str) -> str:
 
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    i = _inputs(spark, base_dir)
-    return _clean_reports(i.reports, i.status, i.locations)
+    place = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    return stored.stored_clean_table(spark, base_dir, _output_root(spark, f"clean_reports-{place}"))
 
 
 def clean_reports(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -272,6 +273,49 @@ def icu_load_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.icu_load_forecast(_clean(spark, base_dir))
 
 
+def icu_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Past forecasts beside what happened; their errors per days ahead are written next to them."""
+    out = _output_root(spark, "icu_forecast_backtest")
+    publish(models.icu_forecast_backtest(_clean(spark, base_dir)), f"{out}/forecasts")
+    forecasts = read_current(spark, f"{out}/forecasts")
+    publish(models.forecast_errors(forecasts), f"{out}/errors", single_file=True)
+    return forecasts
+
+
+def repaired_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.repaired_reports(_clean(spark, base_dir))
+
+
+def published_clean_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stores the clean table as ``vw_analises`` and describes it month by month."""
+    _clean(spark, base_dir)
+    return stored.clean_table_months(spark)
+
+
+def hospital_bed_occupancy_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    capacity = read_table(spark, table_path(base_dir, "capacidade_leitos"), CAPACITY_SCHEMA, "capacidade_leitos")
+    return rates.hospital_bed_occupancy_rate(i.reports, i.status, i.locations, capacity)
+
+
+def municipality_outcome_per_capita(spark: SparkSession, base_dir: str) -> DataFrame:
+    population = read_table(spark, table_path(base_dir, "populacao_municipio"), POPULATION_SCHEMA, "populacao_municipio")
+    return rates.municipality_outcome_per_capita(_clean(spark, base_dir), population)
+
+
+def outcome_reporting_triangle(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rates.outcome_reporting_triangle(_clean(spark, base_dir))
+
+
+def state_icu_growth_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rates.state_icu_growth_rate(_clean(spark, base_dir))
+
+
+def facility_revision_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return versions.facility_revision_churn(i.reports, i.status)
+
+
 def report_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.report_anomaly_scores(_inputs(spark, base_dir).reports)
 

@@ -86,12 +86,16 @@ def latest_by_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str]
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in value_cols])
 
 
-def winners(reports: DataFrame, status: DataFrame) -> DataFrame:
-    """Winning live report row of every (facility, update day) group, zero-filled."""
+def stored_winners(reports: DataFrame, status: DataFrame) -> DataFrame:
+    """Winning live report row of every (facility, update day) group, with NULL measures as reported."""
     live = join_status(reports, status).withColumn(UPDATE_DAY, cast_date("atualizado_em"))
     newest_first = [F.col("atualizado_em").desc_nulls_first(), F.col("_id").desc()]
-    picked = latest_per_key(live, ["id_hospital", UPDATE_DAY], newest_first)
-    return zero_fill(picked.drop(UPDATE_DAY))
+    return latest_per_key(live, ["id_hospital", UPDATE_DAY], newest_first).drop(UPDATE_DAY)
+
+
+def winners(reports: DataFrame, status: DataFrame) -> DataFrame:
+    """The winning rows with zero-filled measures."""
+    return zero_fill(stored_winners(reports, status))
 
 
 def join_location(ranked: DataFrame, locations: DataFrame) -> DataFrame:

@@ -3,21 +3,22 @@
 The analysis run reads the four tables once, writes the clean table, reads
 it back (which also cuts the lineage, so a lost executor recomputes from the
 written table, not from the raw scans) and runs the seven analyses on it.
-Every result is published atomically under ``<root>/run_date=<day>/<name>``.
+All results of a run are published together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedflow.functions.periods import cast_date
 from bedflow.operators.cleaning import clean_reports
 from bedflow.plans import analyses
 from bedflow.sources.schemas import MEASURES
-from bedflow.sources.sinks import publish, read_current
+from bedflow.sources.sinks import current_path, publish, read_current, record_commit
 from bedflow.sources.tables import Inputs
 
 CLEAN_ANALYSES = ["icu_trend", "state_monthly_outcomes", "municipality_mortality", "icu_anomalies",
@@ -25,28 +26,34 @@ CLEAN_ANALYSES = ["icu_trend", "state_monthly_outcomes", "municipality_mortality
 
 
 def analysis_batch_run(inputs: Inputs, output_root: str, run_date: str | None = None) -> DataFrame:
-    """Build the clean table once, run the seven analyses on it and publish every result.
+    """Build the clean table once, run the seven analyses on it and write every result.
 
-    Returns one row per published result: ``analysis`` and ``row_count``.
-    Running again for the same run date publishes new versions that replace
-    the earlier ones atomically.
+    Returns one row per result: ``analysis`` and ``row_count``.  All results of a run
+    become current together, in one commit under ``<root>/run_date=<day>``; a later run for
+    the same day replaces them together.  :func:`read_run_result` reads them.
     """
     spark = inputs.reports.sparkSession
-    run_date = run_date or dt.date.today().isoformat()
-    run_dir = f"{output_root.rstrip('/')}/run_date={run_date}"
-    clean_dir = f"{run_dir}/clean_reports"
-    publish(clean_reports(inputs.reports, inputs.status, inputs.locations), clean_dir, {"run_date": run_date})
-    clean = read_current(spark, clean_dir)
-    results = {name: getattr(analyses, name)(clean) for name in CLEAN_ANALYSES}
-    results["submission_profile"] = analyses.submission_profile(
-        inputs.reports, inputs.status, inputs.locations, inputs.hospitals
-    )
-    counts = [("clean_reports", clean.count())]
-    for name, df in results.items():
-        table_dir = f"{run_dir}/{name}"
-        publish(df, table_dir, {"run_date": run_date}, single_file=True)
-        counts.append((name, read_current(spark, table_dir).count()))
-    return spark.createDataFrame(counts, "analysis string, row_count bigint")
+    run_dir = f"{output_root.rstrip('/')}/run_date={run_date or dt.date.today().isoformat()}"
+    version = f"v-{uuid.uuid4().hex}"
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        path = f"{run_dir}/{version}/{name}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    clean = stored("clean_reports", clean_reports(inputs.reports, inputs.status, inputs.locations))
+    counts = {"clean_reports": clean.count()}
+    for name in CLEAN_ANALYSES:
+        counts[name] = stored(name, getattr(analyses, name)(clean).coalesce(1)).count()
+    profile = analyses.submission_profile(inputs.reports, inputs.status, inputs.locations, inputs.hospitals)
+    counts["submission_profile"] = stored("submission_profile", profile.coalesce(1)).count()
+    record_commit(spark, run_dir, {"version": version, "row_counts": counts})
+    return spark.createDataFrame(list(counts.items()), "analysis string, row_count bigint")
+
+
+def read_run_result(spark: SparkSession, output_root: str, run_date: str, name: str) -> DataFrame:
+    """One result of the latest finished run for a day."""
+    return spark.read.parquet(f"{current_path(spark, f'{output_root}/run_date={run_date}')}/{name}")
 
 
 VALIDATION_RULES = ["missing_notification", "negative_measure", "notified_after_creation", "unknown_status",

@@ -24,7 +24,7 @@ from bedflow.functions.periods import cast_date, month_start
 from bedflow.functions.sqltext import MEASURE_NAMES
 from bedflow.functions.text import normalize_place
 from bedflow.operators.aggregates import DEATHS, null_as_zero_row_total
-from bedflow.operators.cleaning import UPDATE_DAY, drop_deleted, latest_per_key
+from bedflow.operators.cleaning import UPDATE_DAY, drop_deleted, latest_per_key, stored_winners
 from bedflow.sources.schemas import MEASURES
 
 
@@ -48,20 +48,15 @@ def clean_reports_audit(reports: DataFrame, status: DataFrame, locations: DataFr
     ``kept``: wins and is located.
     """
     live_ids = _flagged_ids(status, F.col("excluido") == F.lit(False), "_live")
-    flagged = reports.join(live_ids, "id_status", "left").withColumn(UPDATE_DAY, cast_date("atualizado_em"))
-    live = flagged.filter(F.col("_live").isNotNull())
-    dead = flagged.filter(F.col("_live").isNull()).select(F.lit("no_live_status").alias("fate"))
-    w = Window.partitionBy("id_hospital", UPDATE_DAY).orderBy(F.col("atualizado_em").desc_nulls_first(),
-                                                              F.col("_id").desc())
-    ranked = live.withColumn("_rn", F.row_number().over(w))
-    superseded = ranked.filter(F.col("_rn") > 1).select(F.lit("superseded").alias("fate"))
+    # Every live row counts as superseded until its group's one winner is taken off again,
+    # so only winners need a ranking.
+    every = reports.select("id_status").join(live_ids, "id_status", "left").select(
+        F.when(F.col("_live"), "superseded").otherwise("no_live_status").alias("fate"), F.lit(1).alias("n"))
     located_ids = locations.select("id_local").distinct().withColumn("_loc", F.lit(True))
-    winners = ranked.filter(F.col("_rn") == 1).join(located_ids, "id_local", "left").select(
-        F.when(F.col("_loc"), "kept").otherwise("no_location").alias("fate")
-    )
-    return dead.unionByName(superseded).unionByName(winners).groupBy("fate").agg(
-        F.count(F.lit(1)).alias("report_rows")
-    )
+    won = stored_winners(reports, status).select("id_local").join(located_ids, "id_local", "left").select(
+        F.explode(F.array(F.struct(F.when(F.col("_loc"), "kept").otherwise("no_location").alias("fate"), F.lit(1).alias("n")),
+                          F.struct(F.lit("superseded").alias("fate"), F.lit(-1).alias("n")))).alias("_f")).select("_f.*")
+    return every.unionByName(won).groupBy("fate").agg(F.sum("n").alias("report_rows")).filter("report_rows > 0")
 
 
 def hospital_day_resubmissions(reports: DataFrame, status: DataFrame) -> DataFrame:

@@ -78,25 +78,28 @@ def top_hospitals_icu_per_state_month(clean: DataFrame, top: int = 5) -> DataFra
     )
 
 
-def nearest_rank_percentiles(values: DataFrame, keys: Sequence[str], value: str,
-                             percents: dict[str, int]) -> DataFrame:
-    """Exact nearest-rank percentiles per group.
+def nearest_rank_percentiles(values: DataFrame, keys: Sequence[str], value: str, percents: dict[str, int],
+                             width: int = 1000) -> DataFrame:
+    """Exact nearest-rank percentiles of whole numbers per group.
 
     For each name and whole percent ``p`` the result is the smallest value
     ``v`` of the group such that at least ``p`` percent of the group's values
-    are ``<= v``.  Equal values are counted once per group before the ordered
-    window runs, so the window holds one row per distinct value of a group.
+    are ``<= v``.  Values are cut into ranges of ``width``: one window orders the
+    totals of a group's ranges, another the distinct values within one range, so no
+    task orders more than ``width`` values at once.
     Also returns ``n`` (the number of values) and ``max_value``.
     """
-    counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys)
-    cum = F.sum("_c").over(w.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
-    ranked = counted.withColumn("_cum", cum).withColumn("_n", F.sum("_c").over(w))
-    aggs = [F.count(F.lit(1)).alias("_d")]
-    for name, p in percents.items():
-        reached = F.col("_cum") * 100 >= F.col("_n") * p
-        aggs.append(F.min(F.when(reached, F.col(value))).alias(name))
-    return ranked.groupBy(*keys).agg(F.max("_n").alias("n"), F.max(value).alias("max_value"), *aggs).drop("_d")
+    part = F.floor(F.col(value) / width).alias("_part")
+    counted = values.groupBy(*keys, part, value).agg(F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*keys)
+    parts = values.groupBy(*keys, part).agg(F.count(F.lit(1)).alias("_in")).withColumns({
+        "_before": F.sum("_in").over(group.orderBy("_part")) - F.col("_in"), "_n": F.sum("_in").over(group)})
+    same = [F.col(f"c.{k}").eqNullSafe(F.col(f"p.{k}")) for k in [*keys, "_part"]]
+    within = Window.partitionBy(*keys, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.withColumn("_sum", F.sum("_c").over(within)).alias("c").join(parts.alias("p"), same).select(
+        "c.*", "_n", (F.col("_before") + F.col("_sum")).alias("_cum"))
+    found = [F.min(F.when(F.col("_cum") * 100 >= F.col("_n") * p, F.col(value))).alias(name) for name, p in percents.items()]
+    return ranked.groupBy(*keys).agg(F.max("_n").alias("n"), F.max(value).alias("max_value"), *found)
 
 
 def hospital_day_icu_values(clean: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     path = tempfile.mkdtemp(prefix="bedflow-")
     spark.sparkContext.setCheckpointDir(path)
-    return path
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_subdir(spark: SparkSession, name: str) -> str:

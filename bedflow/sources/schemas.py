@@ -67,6 +67,17 @@ LOCATION_SCHEMA = _struct(
 
 HOSPITAL_SCHEMA = _struct([("id_hospital", T.LongType()), ("cnes", T.StringType())])
 
+CAPACITY_SCHEMA = _struct(
+    [
+        ("id_hospital", T.LongType()),
+        ("vigente_desde", T.TimestampNTZType()),
+        ("leitos_cli", T.LongType()),
+        ("leitos_uti", T.LongType()),
+    ]
+)
+
+POPULATION_SCHEMA = _struct([("estado", T.StringType()), ("municipio", T.StringType()), ("populacao", T.LongType())])
+
 TABLE_SCHEMAS = {
     "registro_ocupacao": REPORT_SCHEMA,
     "status_envio": STATUS_SCHEMA,

@@ -134,6 +134,18 @@ def run_streaming_hourly_submissions(spark: SparkSession, source: str, status: D
     return read_current(spark, out)
 
 
+def _changed_rows(totals: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Append the groups that each micro-batch changes to a log; returns the log.
+
+    A repeated micro-batch appends the same values again, so readers must take one value per key.
+    """
+    def append(batch: DataFrame, _epoch: int) -> None:
+        batch.write.mode("append").parquet(out)
+
+    _run(totals.writeStream.outputMode("update").foreachBatch(append), checkpoint)
+    return totals.sparkSession.read.schema(totals.schema).parquet(out)
+
+
 def run_streaming_sliding_submissions(spark: SparkSession, source: str, state_dir: str,
                                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Per facility, versions and distinct reports in one-hour windows sliding every 15 minutes."""
@@ -141,16 +153,10 @@ def run_streaming_sliding_submissions(spark: SparkSession, source: str, state_di
     per_report = rows.groupBy(
         "id_hospital", F.window("atualizado_em", "1 hour", "15 minutes").alias("w"), "_id"
     ).agg(F.count(F.lit(1)).alias("n"))
-    out = f"{state_dir}/result"
-
-    def save(batch: DataFrame, _epoch: int) -> None:
-        result = batch.groupBy("id_hospital", F.col("w.start").alias("window_start")).agg(
-            F.sum("n").alias("versions"), F.count(F.lit(1)).alias("reports")
-        )
-        publish(result, out)
-
-    _run(per_report.writeStream.outputMode("complete").foreachBatch(save), f"{state_dir}/checkpoint")
-    return read_current(spark, out)
+    # A count only grows, so the largest one written for a key is its latest.
+    counts = _changed_rows(per_report.select("id_hospital", F.col("w.start").alias("window_start"), "_id", "n"), f"{state_dir}/counts",
+                           f"{state_dir}/checkpoint").groupBy("id_hospital", "window_start", "_id").agg(F.max("n").alias("n"))
+    return counts.groupBy("id_hospital", "window_start").agg(F.sum("n").alias("versions"), F.count(F.lit(1)).alias("reports"))
 
 
 # ---------------------------------------------------------------------------
@@ -184,7 +190,7 @@ def run_streaming_deletion_alerts(spark: SparkSession, source: str, status: Data
 
     Two queries share the stream: the alerts (deduplicated in the streaming
     state and appended to an alert table) and, per report id, the earliest
-    live version stamp (a grouped minimum in complete mode).  The flag is
+    live version stamp (a grouped minimum).  The flag is
     derived from both when the alerts are read, so a live version arriving
     late updates it.
     """
@@ -198,14 +204,9 @@ def run_streaming_deletion_alerts(spark: SparkSession, source: str, status: Data
     _run(alerts.writeStream.format("parquet").option("path", alerts_dir), f"{state_dir}/checkpoint-alerts")
     earliest = report_stream(spark, source, max_files_per_trigger).join(live_ids, "id_status", "left_semi").groupBy(
         "_id").agg(F.min("atualizado_em").alias("first_live"))
-    live_dir = f"{state_dir}/first_live"
-
-    def save(batch: DataFrame, _epoch: int) -> None:
-        publish(batch, live_dir)
-
-    _run(earliest.writeStream.outputMode("complete").foreachBatch(save), f"{state_dir}/checkpoint-live")
-    flagged = spark.read.parquet(alerts_dir).alias("a").join(
-        read_current(spark, live_dir).alias("l"), "_id", "left"
-    )
+    # A minimum only falls, so the smallest one written for an id is its latest.
+    first_live = _changed_rows(earliest, f"{state_dir}/first_live", f"{state_dir}/checkpoint-live").groupBy("_id").agg(
+        F.min("first_live").alias("first_live"))
+    flagged = spark.read.parquet(alerts_dir).join(first_live, "_id", "left")
     had_live = F.coalesce(F.col("first_live") < F.col("atualizado_em"), F.lit(False))
     return flagged.select("_id", "atualizado_em", "id_hospital", "id_status", had_live.alias("had_live_version"))
