@@ -18,9 +18,16 @@ from bedflow.session import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language and fill in ``lang`` where it is missing."""
-    found = identify_languages(docs.withColumnRenamed("score", "_score") if "score" in docs.columns else docs, learn_languages(docs))
-    kept = found.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).drop("lang_pred", "score")
+    """Drop documents without a letter and fill in ``lang`` where it is missing.
+
+    If no document has a language, there is nothing to learn from and ``lang`` stays as it is.
+    """
+    model = learn_languages(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs.withColumnRenamed("score", "_score") if "score" in docs.columns else docs, model)
+    lang = F.when(F.coalesce("lang", F.lit("")) == "", F.col("lang_pred")).otherwise(F.col("lang"))
+    kept = found.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", lang).drop("lang_pred", "score")
     return kept.withColumnRenamed("_score", "score").select(docs.columns)
 
 
