@@ -17,8 +17,13 @@ from bedflow.llm.setsketch import near_duplicates
 from bedflow.session import written
 
 
+# Scores from which a text overrules its ``lang``.  Short texts full of names and codes
+# reach 0.9999999 by chance.
+CERTAIN = 1 - 1e-12
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and fill in ``lang`` where it is missing.
+    """Drop documents without a letter; fill in ``lang`` where it is missing and correct it where the text is certain.
 
     If no document has a language, there is nothing to learn from and ``lang`` stays as it is.
     """
@@ -26,7 +31,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(docs.withColumnRenamed("score", "_score") if "score" in docs.columns else docs, model)
-    lang = F.when(F.coalesce("lang", F.lit("")) == "", F.col("lang_pred")).otherwise(F.col("lang"))
+    lang = F.when((F.coalesce("lang", F.lit("")) == "") | (F.col("score") >= CERTAIN), F.col("lang_pred")).otherwise(F.col("lang"))
     kept = found.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", lang).drop("lang_pred", "score")
     return kept.withColumnRenamed("_score", "score").select(docs.columns)
 

@@ -9,3 +9,11 @@ def test_documents_stay_if_none_has_a_language(spark):
     rows = [(1, "Some words", None), (2, "é", ""), (3, None, None), (4, "12 $%", None), (5, "", None)]
     found = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert sorted(map(tuple, found.collect())) == rows[:2]
+
+
+def test_a_language_that_the_text_contradicts_is_corrected(spark):
+    texts = {"en": "the weather was fine and they went for a walk with the dog ", "de": "das Wetter war schön und sie gingen mit dem Hund spazieren "}
+    rows = [(i, f"{texts[lang] * 5}{i}", lang) for i, lang in enumerate(["en", "de"] * 10)]
+    wrong = [(50, texts["de"] * 4, "en"), (51, texts["en"] * 4, None), (52, texts["en"] * 4, ""), (53, "a", "de")]
+    found = corpus_pipeline.known_language(spark, spark.createDataFrame(rows + wrong, SCHEMA), "")
+    assert {r.doc_id: r.lang for r in found.collect()} == {i: lang for i, _, lang in rows} | {50: "de", 51: "en", 52: "en", 53: "de"}
