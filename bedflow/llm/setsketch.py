@@ -32,7 +32,8 @@ from bedflow.operators.components import connected_components
 from bedflow.session import written
 
 REGISTERS = 256
-BAND = 8
+# Most pairs at exactly the threshold that may share no band, as a share of all such pairs.
+MISSED = 5e-5
 # Base and rate of the register scale: steps of a thousandth keep nearly all
 # of the locality, and 16 bits then cover sets of up to about 10**18 shingles.
 BASE = 1.001
@@ -47,6 +48,11 @@ BLOCK_SHINGLES = 1_000_000
 BLOCK_SETS = 1024
 
 
+def band_width(similarity: float) -> int:
+    """The most registers in a band with which sets of this similarity share one, up to a share MISSED of pairs."""
+    return max((w for w in range(1, 17) if (1 - similarity**w) ** (REGISTERS // w) <= MISSED), default=1)
+
+
 def shingle_sets(texts: list[str | None], length: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text.
 
@@ -176,7 +182,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         _sketch(shingle_words), "doc_id long, n_shingles long, set_id binary, registers binary"), "set-sketches")
     classes = sketches.filter("doc_id is not null and set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("class_id"))
     first = sketches.join(classes, (sketches["doc_id"] == classes["class_id"]) & (sketches["set_id"] == classes["set_id"]), "left_semi")
-    bands = F.array(*(F.xxhash64(F.lit(i), F.substring("registers", 2 * BAND * i + 1, 2 * BAND)) for i in range(REGISTERS // BAND)))
+    width = band_width(percent / 100)
+    bands = F.array(*(F.xxhash64(F.lit(i), F.substring("registers", 2 * width * i + 1, 2 * width)) for i in range(REGISTERS // width)))
     banded = first.select("doc_id", F.explode(bands).alias("band"))
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest")).filter("lowest < highest")
     families = written(connected_components(banded.join(shared, "band"), "doc_id", "lowest"), "families")

@@ -53,6 +53,13 @@ def test_groups_equal_those_of_all_pairs(spark, rows):
     assert found(spark, rows) == expected(rows)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_bands_miss_few_pairs_at_the_threshold(percent):
+    width = setsketch.band_width(percent / 100)
+    assert (1 - (percent / 100) ** width) ** (setsketch.REGISTERS // width) < 1e-4
+    assert setsketch.band_width(0.8) == 6 and setsketch.band_width(0.85) == 8
+
+
 def test_families_of_many_blocks_lose_no_link(spark, rows, monkeypatch):
     monkeypatch.setattr(setsketch, "BLOCK_SETS", 3)
     assert found(spark, rows[:60]) == expected(rows[:60])
