@@ -37,9 +37,21 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    dropped = near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Rows that repeat an id with the same text are one document.  If an id has several
+    texts, one goes by the id and the others count as later than all ids.
+    """
+    digest = F.xxhash64("text")
+    repeated = written(docs.filter("doc_id is not null").groupBy("doc_id").agg(
+        F.min(digest).alias("_first"), F.count("*").alias("_rows")).filter("_rows > 1"), "repeated-ids")
+    # Large numbers, made from id and text, stand for the other texts of an id.
+    later = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    rows = docs.join(repeated, "doc_id", "left").withColumn(
+        "_row", F.when(digest != F.col("_first"), later).otherwise(F.col("doc_id").cast("long")))
+    rows = rows.filter("_rows is null").unionByName(rows.filter("_rows > 1").dropDuplicates(["_row"]))
+    dropped = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).filter("not kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
