@@ -26,14 +26,14 @@ def _output_root(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/bedflow/{name}"
 
 
-def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
+def _clean(spark: SparkSession, base_dir: str, rebuild: bool = False) -> DataFrame:
     place = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
-    return stored.stored_clean_table(spark, base_dir, _output_root(spark, f"clean_reports-{place}"))
+    return stored.stored_clean_table(spark, base_dir, _output_root(spark, f"clean_reports-{place}"), rebuild)
 
 
 def clean_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean table: latest live report per facility and update day, located."""
-    return _clean(spark, base_dir)
+    """The clean table: latest live report per facility and update day, located; cleaned and stored anew by each call."""
+    return _clean(spark, base_dir, rebuild=True)
 
 
 def icu_trend(spark: SparkSession, base_dir: str) -> DataFrame:

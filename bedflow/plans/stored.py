@@ -21,15 +21,15 @@ def files_state(spark: SparkSession, paths: list[str]) -> str:
     return "/".join(str(v) for v in files.agg(F.count("*"), F.sum("length"), F.sum(mark)).first())
 
 
-def stored_clean_table(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
+def stored_clean_table(spark: SparkSession, base_dir: str, store: str, rebuild: bool = False) -> DataFrame:
     """The clean table of the input tables in ``base_dir``, kept in the folder ``store``.
 
-    It is built again only when a file of its three input tables has changed since.  A
+    Without ``rebuild`` it is built again only when a file of its three input tables has changed since.  A
     new table replaces the old one in one commit, so readers see either.  The session's
     view ``vw_analises`` shows the table returned last.
     """
     state = files_state(spark, [table_path(base_dir, name) for name in SOURCES])
-    if (read_commit(spark, store) or {}).get("inputs") != state:
+    if rebuild or (read_commit(spark, store) or {}).get("inputs") != state:
         reports, status, locations = (read_table(spark, table_path(base_dir, n), s, n) for n, s in SOURCES.items())
         publish(clean_reports(reports, status, locations), store, {"inputs": state})
     clean = read_current(spark, store)

@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from bedflow import jobs
 from bedflow.plans import analyses, batch
 from bedflow.plans.stored import stored_clean_table
 from bedflow.sources.tables import Inputs
@@ -26,6 +27,17 @@ def test_changed_input_gives_new_rows_and_unchanged_input_is_not_built_again(spa
     assert spark.sql("SELECT count(*) FROM vw_analises").first()[0] == 2
 
 
+def test_clean_reports_cleans_on_each_call(spark):
+    base = tempfile.mkdtemp(prefix="stored-test-")
+    reports_df(spark, [report(1)]).write.parquet(f"{base}/registro_ocupacao.parquet")
+    live_status_for(spark, [1]).write.parquet(f"{base}/status_envio.parquet")
+    one_location(spark).write.parquet(f"{base}/localidade.parquet")
+    first = jobs.clean_reports(spark, base)
+    second = jobs.clean_reports(spark, base)
+    assert first.inputFiles() != second.inputFiles() and first.collect() == second.collect()
+    assert jobs.icu_trend(spark, base).count() == 1
+
+
 def test_a_stopped_run_leaves_the_earlier_results(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="run-test-")
 
