@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bedflow.llm.debruijn import cut_repeats
 from bedflow.llm.fuzzyhash import edit_resistance
+from bedflow.llm.hashsearch import nearest
 from bedflow.llm.language import identify_languages, learn_languages
 from bedflow.llm.maintext import main_text
 from bedflow.llm.mixing import mix_to_weights, word_count
@@ -112,3 +113,8 @@ def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), shingle_words=5, percent=85)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    return nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0, k=20)
