@@ -12,8 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -25,7 +23,6 @@ from bedflow.llm.wordhash import groups
 ORDER = 3
 UNKNOWN = "und"
 _SLOT_BITS = 21
-_LETTER = re.compile(r"[^\W\d_]")
 _LEAD = b" " * ORDER
 
 
@@ -100,15 +97,16 @@ class CodeLengths:
         for start, end in groups(texts):
             encoded = [_LEAD + t.encode("utf-8", "surrogatepass") if t else _LEAD for t in texts[start:end]]
             sizes = np.array([len(e) for e in encoded])
-            g = grams(np.frombuffer(b"".join(encoded), dtype=np.uint8))
+            first = np.cumsum(sizes) - sizes
+            g = grams(np.frombuffer(b"".join([*encoded, _LEAD]), dtype=np.uint8))
             slots = self._slots(g)
             bits = self.slot_bits[slots]
             missing = np.flatnonzero(self.slot_keys[slots] != g)
             distinct, row = np.unique(g[missing], return_inverse=True)
             bits[missing] = self.exact(distinct)[row]
-            sums = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(bits, axis=0, dtype=np.float64)])
-            first = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-            total[start:end] = sums[first + sizes - ORDER] - sums[first]
+            # The last grams of a text reach into the next one.
+            bits[np.subtract.outer(first + sizes, np.arange(1, ORDER + 1)).ravel()] = 0
+            total[start:end] = np.add.reduceat(bits, first, axis=0, dtype=np.float64)
         return total
 
 
@@ -160,7 +158,7 @@ def identify_languages(documents: DataFrame, model: CodeLengths | None) -> DataF
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            known = np.array([model is not None and bool(t) and _LETTER.search(t) is not None for t in texts], dtype=bool)
+            known = np.array([model is not None and bool(t) and any(map(str.isalpha, t)) for t in texts], dtype=bool)
             best, score = np.zeros(len(texts), dtype=int), np.zeros(len(texts))
             if known.any():
                 bits = model.of_texts([t if k else None for t, k in zip(texts, known.tolist())])

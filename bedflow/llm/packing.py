@@ -18,30 +18,34 @@ numbers come from counts of slices, so no length is sorted in one task.
 
 from __future__ import annotations
 
-import struct
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bedflow.llm.wordhash import groups, split_words
 from bedflow.session import written
 
-# Most words whose ids a Python worker remembers.
-_KNOWN_WORDS = 1_000_000
+# What a Python worker remembers of words: slots for their hashes, room for their ids, and common
+# words that others are made of.  Together about 80 MB.
+_SLOT_BITS = 21
+_ROOM = 1 << 24
+_COMMON_WORDS = 50_000
+# Words of Latin-1 letters, and a sign behind them.
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 
-def _packed(ids: list[int]) -> bytes:
-    """Ids as little-endian unsigned 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+class _Words:
+    """Encodes new words, most of which are plain: letters, in capitals or not, and perhaps a comma or full stop.
 
-
-class _Ids(dict):
-    """Token ids of words as little-endian unsigned 32-bit integers, encoded when first seen.
-
-    Most new words are known ones in capitals or with a comma or full stop behind.  If
-    the tokenizer treats the parts of such words alone, so do we.
+    If the tokenizer treats the parts of plain words alone, so do we.  Other words are encoded
+    as they are: normalising may leave a letter with a mark, which tokenizers take together with
+    the sign behind it.
     """
 
     def __init__(self, path: str):
@@ -51,32 +55,86 @@ class _Ids(dict):
         # How byte-level vocabularies spell the letters that take two bytes.
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = str.maketrans({c: spell(c)[0][0] for c in map(chr, range(128, 256)) if c.isalpha()})
-        self.by_parts = all(self._whole(w) == self._letters(w[:-1].lower()) + self._whole(w[-1]) for w in ("Word,", "An.", "xylem.", "Ýéß,"))
-
-    def _whole(self, word: str) -> bytes:
-        return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
-
-    def _letters(self, word: str) -> bytes:
-        return _packed([t.id for t in self.tokenizer.model.tokenize(word.translate(self.spelling))])
-
-    def __missing__(self, word: str) -> bytes:
-        if not self.by_parts:
-            ids = self._whole(word)
-        elif word[-1:] in (",", ".") and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        elif word.isalpha() and max(word) < "\u0100":
-            ids = self._letters(word) if word == word.lower() else self[word.lower()]
-        else:
-            ids = self._whole(word)
-        if len(self) < _KNOWN_WORDS:
-            self[word] = ids
+        self.signs = {sign: self.whole(sign) for sign in ("", ",", ".")}
+        self.common: dict[str, list[int]] = {}
+        self.parted = all(self.whole(w) == self.letters(w[:-1].lower()) + self.whole(w[-1]) for w in ("Word,", "An.", "xylem.", "Ýéß,"))
+
+    def whole(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def letters(self, word: str) -> list[int]:
+        ids = self.common.get(word)
+        if ids is None:
+            ids = [t.id for t in self.tokenizer.model.tokenize(word if word.isascii() else word.translate(self.spelling))]
+            if len(self.common) < _COMMON_WORDS:
+                self.common[word] = ids
         return ids
 
+    def encode(self, words: list[str]) -> list[list[int]]:
+        if not self.parted:
+            return [self.whole(w) for w in words]
+        return [self.letters(m[1].lower()) + self.signs[m[2]] if m else self.whole(w) for w, m in zip(words, map(_PLAIN.fullmatch, words))]
+
+
+class WordIds:
+    """Token ids of texts, put together from those of their words.
+
+    Words are found by a 64-bit hash.  A word may push another one out of its slot, and all
+    are forgotten when the room for ids is full, so memory stays the same for any text.
+    """
+
+    def __init__(self, path: str):
+        self.words = _Words(path)
+        self.kind = np.uint16 if self.words.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys = np.zeros(1 << _SLOT_BITS, dtype=np.uint64)
+        self.starts, self.sizes = np.zeros((2, 1 << _SLOT_BITS), dtype=np.int32)
+        self.ids, self.used = np.zeros(_ROOM, dtype=self.kind), 0
+
+    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        for start, end in groups(texts):
+            yield from self._encode_group(texts[start:end])
+
+    def _encode_group(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        hashes, offsets, data, begins, ends = split_words(texts)
+        distinct, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+        slots = (distinct >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        starts, sizes = self.starts[slots], self.sizes[slots]
+        new = np.flatnonzero(self.keys[slots] != distinct)
+        if len(new):
+            content = data.tobytes()
+            spans = zip(begins[first[new]].tolist(), ends[first[new]].tolist())
+            found = self.words.encode([content[a:b].decode("utf-8", "surrogatepass") for a, b in spans])
+            sizes[new] = [len(ids) for ids in found]
+            flat = np.fromiter(chain.from_iterable(found), dtype=self.kind)
+            if self.used + len(flat) > len(self.ids):
+                kept = np.setdiff1d(np.arange(len(distinct)), new)
+                old = [self.ids[a : a + n] for a, n in zip(starts[kept].tolist(), sizes[kept].tolist())]
+                self._forget()
+                starts[kept] = len(flat) + np.cumsum(sizes[kept]) - sizes[kept]
+                starts[new] = np.cumsum(sizes[new]) - sizes[new]
+                flat, new = np.concatenate([flat, *old]), np.arange(len(distinct))
+                if len(flat) > len(self.ids):
+                    self.ids = np.zeros(len(flat), dtype=self.kind)
+            else:
+                starts[new] = self.used + np.cumsum(sizes[new]) - sizes[new]
+            self.ids[self.used : self.used + len(flat)] = flat
+            self.used += len(flat)
+            self.keys[slots[new]], self.starts[slots[new]], self.sizes[slots[new]] = distinct[new], starts[new], sizes[new]
+        counts = sizes[word].astype(np.int64)
+        past = np.concatenate([[0], np.cumsum(counts)])
+        ids = self.ids[np.repeat(starts[word] - past[:-1], counts) + np.arange(past[-1])]
+        for a, b in zip(past[offsets[:-1]].tolist(), past[offsets[1:]].tolist()):
+            yield ids[a:b]
+
 
 @lru_cache(maxsize=1)
-def _known_ids(path: str) -> _Ids:
+def _known_ids(path: str) -> WordIds:
     """One memory per Python worker, which serves many tasks."""
-    return _Ids(path)
+    return WordIds(path)
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096) -> DataFrame:
@@ -88,14 +146,14 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
     it) and ``ids`` (little-endian unsigned 32-bit integers).  A NULL or empty text gives
     one piece with ``end_id`` alone.
     """
-    end = _packed([end_id])
+    end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _known_ids(tokenizer)
         for batch in batches:
             doc_ids, pieces, starts, ids = [], [], [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                data = b"".join(map(known.__getitem__, (text or "").replace("\n", " ").split(" "))) + end
+            for doc_id, encoded in zip(batch.column("doc_id").to_pylist(), known.encode(batch.column("text").to_pylist())):
+                data = encoded.astype("<u4").tobytes() + end
                 for piece, at in enumerate(range(0, len(data), 4 * capacity)):
                     doc_ids.append(doc_id)
                     pieces.append(piece)

@@ -16,7 +16,7 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _WORD_BASE = 0xC2B2AE3D27D4EB4F | 1
 # Texts are hashed in groups of about this many characters, so that the
 # temporary arrays stay small; a longer text forms a group of its own.
-GROUP_CHARS = 1 << 20
+GROUP_CHARS = 1 << 18
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -72,8 +72,8 @@ def groups(texts: Sequence[str | None]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def hash_words(texts: Sequence[str | None], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts, and where each text's words start.
+def split_words(texts: Sequence[str | None], lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, where each text's words start, the joined bytes, and where each word starts and ends there.
 
     The second array has one entry more than there are texts.  NULL counts as
     empty.  With ``lower`` the letters A-Z are hashed as a-z.
@@ -88,7 +88,12 @@ def hash_words(texts: Sequence[str | None], lower: bool = False) -> tuple[np.nda
     words = mix((sums[ends - 1] - sums[starts - 1]) * down[starts])
     lengths = np.fromiter((len(e) + 1 for e in encoded), dtype=np.int64, count=len(encoded))
     offsets = np.searchsorted(starts, np.concatenate([[0], np.cumsum(lengths)]) + 1)
-    return words, offsets
+    return words, offsets, data, starts, ends
+
+
+def hash_words(texts: Sequence[str | None], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, and where each text's words start; see ``split_words``."""
+    return split_words(texts, lower)[:2]
 
 
 def hash_runs(words: np.ndarray, length: int) -> np.ndarray:

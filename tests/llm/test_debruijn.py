@@ -3,7 +3,9 @@
 import random
 import re
 
-from bedflow.llm.debruijn import cut_repeats
+import pyarrow as pa
+
+from bedflow.llm.debruijn import _cut, _digest, cut_repeats
 
 
 def expected(rows, size=50):
@@ -64,3 +66,18 @@ def test_empty_table_and_repeated_or_missing_ids(spark):
     table = spark.createDataFrame([(None, text), (2, text), (2, text), (3, text)], "doc_id long, text string")
     got = sorted(((r.doc_id or 0, r.n_removed) for r in cut_repeats(table).collect()))
     assert got == [(0, 0), (2, 0), (2, 0), (3, 60)]
+
+
+def test_rows_with_one_id_and_different_texts(spark):
+    """Made-up texts: each row loses what an earlier document holds, and none what only its own id holds."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (2, b), (2, f"few {a} words"), (2, "short"), (3, f"{c} {b}"), (3, c), (4, f"{a} {c}")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.text): r.n_removed for r in cut_repeats(table).collect()}
+    assert [got[r] for r in rows] == [0, 0, 60, 0, 60, 0, 120]
+
+
+def test_words_that_differ_from_their_source_stay():
+    batch = pa.RecordBatch.from_pylist([{"text": "a b c d", "spans": [{"start": 0, "windows": 1, "words": _digest(["a", "b"])},
+                                                                     {"start": 2, "windows": 1, "words": _digest(["x", "y"])}]}])
+    assert [r["kept_text"] for b in _cut(2)([batch]) for r in b.to_pylist()] == ["c d"]

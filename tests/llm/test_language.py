@@ -49,8 +49,8 @@ def test_held_out_accuracy_and_odd_texts(spark):
     found = identify_languages(documents.filter("doc_id % 2 = 1"), model).collect()
     assert np.mean([r.lang == r.lang_pred for r in found]) > 0.95
     assert all(0 <= r.score <= 1 for r in found)
-    odd = spark.createDataFrame([(1, None, 5), (2, "", 5), (3, "12 $%_ 3", 5), (4, "é", 5)], "doc_id long, text string, score int")
-    assert {r.doc_id: r.lang_pred == "und" for r in identify_languages(odd, model).collect()} == {1: True, 2: True, 3: True, 4: False}
+    odd = spark.createDataFrame([(1, None, 5), (2, "", 5), (3, "12 $%_ 3", 5), (4, "é", 5), (5, "½ ² Ⅷ", 5)], "doc_id long, text string, score int")
+    assert {r.doc_id: r.lang_pred == "und" for r in identify_languages(odd, model).collect()} == {1: True, 2: True, 3: True, 4: False, 5: True}
     nothing = learn_languages(documents.limit(0))
     assert {r.lang_pred for r in identify_languages(odd, nothing).collect()} == {"und"}
 

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from bedflow.llm.packing import pack_runs, plan_sequences, token_pieces
+from bedflow.llm import packing, wordhash
+from bedflow.llm.packing import WordIds, pack_runs, plan_sequences, token_pieces
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -77,3 +78,23 @@ def test_pieces_hold_the_ids_of_the_whole_text_and_fill_sequences(spark):
 
 def test_empty_table(spark):
     assert pack_runs(spark.createDataFrame([], "id long, length long"), ["id"]).collect() == []
+
+
+def test_signs_behind_any_letter_are_encoded_as_in_the_whole_text():
+    known, whole = WordIds(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    words = [f"{a}{c}{sign}" for c in map(chr, range(0x110000)) if c.isalpha() for a, sign in (("", ","), ("a", "."))]
+    # The first letter of a script stands for those written in blocks of thousands alike.
+    words = [w for w in words if not "㔀" < w[-2] < "힠" and w[-2] < "\U00020000"]
+    for start in range(0, len(words), 10_000):
+        some = words[start : start + 10_000]
+        for word, ids, encoding in zip(some, known.encode(some), whole.encode_batch(some, add_special_tokens=False)):
+            assert ids.tolist() == encoding.ids, ascii(word)
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(packing, "_ROOM", 300)
+    monkeypatch.setattr(packing, "_SLOT_BITS", 6)
+    monkeypatch.setattr(wordhash, "GROUP_CHARS", 500)
+    known, whole = WordIds(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    texts = invented_texts()
+    assert [ids.tolist() for ids in known.encode(texts)] == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
