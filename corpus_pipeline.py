@@ -6,6 +6,8 @@ with the columns they were given.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,12 @@ from bedflow.session import written
 CERTAIN = 1 - 1e-12
 
 
+def beside(docs: DataFrame, used: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that returns the rows with columns added, out of reach of columns that it does not use."""
+    names = [c if c in used else f"_other_{i}" for i, c in enumerate(docs.columns)]
+    return step(docs.toDF(*names)).select(names).toDF(*docs.columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter; fill in ``lang`` where it is missing and correct it where the text is certain.
 
@@ -30,10 +38,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = learn_languages(docs)
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs.withColumnRenamed("score", "_score") if "score" in docs.columns else docs, model)
-    lang = F.when((F.coalesce("lang", F.lit("")) == "") | (F.col("score") >= CERTAIN), F.col("lang_pred")).otherwise(F.col("lang"))
-    kept = found.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", lang).drop("lang_pred", "score")
-    return kept.withColumnRenamed("_score", "score").select(docs.columns)
+    label = F.when((F.coalesce("lang", F.lit("")) == "") | (F.col("score") >= CERTAIN), F.col("lang_pred")).otherwise(F.col("lang"))
+    return beside(docs, ["text", "lang"], lambda d: identify_languages(d, model).filter(
+        F.col("lang_pred") != UNKNOWN).withColumn("lang", label))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,24 +54,28 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
         F.min(digest).alias("_first"), F.count("*").alias("_rows")).filter("_rows > 1"), "repeated-ids")
     # Large numbers, made from id and text, stand for the other texts of an id.
     later = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    rows = docs.join(repeated, "doc_id", "left").withColumn(
-        "_row", F.when(digest != F.col("_first"), later).otherwise(F.col("doc_id").cast("long")))
-    rows = rows.filter("_rows is null").unionByName(rows.filter("_rows > 1").dropDuplicates(["_row"]))
-    dropped = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).filter("not kept").select(F.col("doc_id").alias("_row"))
-    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
+
+    def first_ones(docs: DataFrame) -> DataFrame:
+        rows = docs.join(repeated, "doc_id", "left").withColumn(
+            "_row", F.when(digest != F.col("_first"), later).otherwise(F.col("doc_id").cast("long")))
+        rows = rows.filter("_rows is null").unionByName(rows.filter("_rows > 1").dropDuplicates(["_row"]))
+        dropped = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).filter("not kept").select(F.col("doc_id").alias("_row"))
+        return rows.join(dropped, "_row", "left_anti")
+
+    return beside(docs, ["doc_id", "text"], first_ones)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words that an earlier document holds; documents left without words go."""
-    cut = cut_repeats(docs).filter("n_removed = 0 or n_removed < n_words")
-    kept = cut.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    kept = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
+    return beside(docs, ["doc_id", "text", "n_chars"], lambda d: cut_repeats(d).filter(
+        "n_removed = 0 or n_removed < n_words").withColumn("text", kept).withColumn("n_chars", F.length("text").cast("long")))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Select documents by text length, language and source, as many tokens as there are."""
-    parts = docs.withColumn("domain", queries.text_domain())
-    return mix_to_weights(parts, queries.MIX_LEVELS, queries.MIX_WEIGHTS, share=1.0).select(docs.columns)
+    return beside(docs, ["doc_id", "text", "lang", "source"], lambda d: mix_to_weights(
+        d.withColumn("domain", queries.text_domain()), queries.MIX_LEVELS, queries.MIX_WEIGHTS, share=1.0))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
