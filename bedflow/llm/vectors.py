@@ -1,12 +1,18 @@
 """Near-duplicate embeddings by product quantisation with an exact rerank.
 
-Vectors are scaled to unit length.  Coarse centroids split them into inverted lists,
-and what remains of each vector after its centroid is subtracted is stored as one
-code per subspace.  A vector is compared with every list that can hold a vector
-near enough: the distance to the border between two centroids is a lower bound, so
-these probes miss nothing.  In a list, distances from the exact vector to the coded
-ones come from tables.  A code is off by a known distance, so this bounds the true
-distance, and only pairs that may still be near enough are compared exactly.
+Vectors are scaled to unit length.  Coarse centroids split them into inverted lists, in
+two levels if there are many vectors, and what remains of each vector after its centroid is
+subtracted is stored as one code per subspace.
+
+A vector is compared with the lists that are likely to hold a near one.  The distance to the
+border between two centroids says how far a near vector would have to lie in that one
+direction.  Near vectors may differ in any direction, so only part of their distance falls
+into it: the part that the residuals show there, times PROBE_MARGIN.
+
+In a list, distances from the exact vector to the coded ones come from tables.  A code is off
+by a known distance, so this bounds the true distance, and only pairs that may still be near
+enough are compared exactly.  Of two lists, the vectors of one ask the other, so each pair is
+looked at once.
 
 Equal vectors count as one with a number of copies.  Lists of any size are dealt into
 blocks, and a task returns a count and one link for each vector, never all pairs.
@@ -28,9 +34,14 @@ from bedflow.session import written
 SUBSPACES = 8
 CODES = 64
 LIST_ROWS = 500
-MOST_LISTS = 4096
+FIRST_LISTS = 1024
+SECOND_LISTS = 4096
+# Standard deviations of a near vector's offset towards another list that probes allow for.
+PROBE_MARGIN = 3.5
 BLOCK_ROWS = 2048
 _SLACK = 1e-5
+# Vectors that look for their lists at once.
+_STEP = 500
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -58,32 +69,58 @@ def centroids(points: np.ndarray, k: int, rounds: int = 8, seed: int = 0) -> np.
 
 
 class Quantiser:
-    """Coarse centroids and the codebook of each subspace of the residuals."""
-
-    def __init__(self, sample: np.ndarray, lists: int):
-        self.lists = centroids(sample, lists)
-        rest = sample - self.lists[_squares(sample, self.lists).argmin(axis=1)]
+    """Coarse centroids of two levels and the codebook of each subspace of the residuals."""
+
+    def __init__(self, sample: np.ndarray, lists: int, reach: float):
+        first = min(lists, FIRST_LISTS)
+        rest, self.levels = sample, []
+        for seed, size in enumerate((first, min(-(-lists // first), SECOND_LISTS))):
+            centres = centroids(rest, size, seed=seed) if size > 1 else np.zeros((1, sample.shape[1]))
+            rest = rest - centres[_squares(rest, centres).argmin(axis=1)]
+            self.levels.append(centres)
         self.parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         self.books = [centroids(rest[:, p], CODES, seed=i) for i, p in enumerate(self.parts)]
+        # Of a near vector's distance, how much may fall into the direction between two centroids.
+        spread = rest.T @ rest + 1e-9 * np.eye(len(rest.T))
+        root = np.linalg.cholesky(spread / np.trace(spread))
+        self.apart = [np.sqrt(_squares(c, c)) for c in self.levels]
+        self.reach = [reach * np.minimum(1, PROBE_MARGIN * np.sqrt(_squares(c @ root, c @ root)) / np.maximum(apart, 1e-12)) + _SLACK
+                      for c, apart in zip(self.levels, self.apart)]
+
+    def centre(self, number: int | np.ndarray) -> np.ndarray:
+        first, second = np.divmod(number, len(self.levels[1]))
+        return self.levels[0][first] + self.levels[1][second]
 
     def encode(self, x: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the residuals from the given lists, and how far each decoded vector is off."""
-        rest = x - self.lists[near]
+        rest = x - self.centre(near)
         codes = np.stack([_squares(rest[:, p], b).argmin(axis=1) for p, b in zip(self.parts, self.books)], axis=1).astype(np.uint8)
         decoded = np.concatenate([b[codes[:, i]] for i, b in enumerate(self.books)], axis=1)
         return codes, np.sqrt(((rest - decoded) ** 2).sum(axis=1))
 
-    def probes(self, x: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest list of each vector, and all lists that may hold a vector within ``reach``."""
-        squares = _squares(x, self.lists)
+    def _level(self, x: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        squares, apart = _squares(x, self.levels[level]), self.apart[level]
         near = squares.argmin(axis=1)
-        apart = np.sqrt(_squares(self.lists, self.lists))[near]
-        border = (squares - squares[np.arange(len(x)), near][:, None]) / np.maximum(2 * apart, 1e-12)
-        return near, (border <= reach + _SLACK) | (apart < 1e-6)
-
-    def table_distances(self, queries: np.ndarray, centre: int, codes: np.ndarray) -> np.ndarray:
+        border = (squares - squares[np.arange(len(x)), near][:, None]) / np.maximum(2 * apart[near], 1e-12)
+        return near, (border <= self.reach[level][near]) | (apart[near] < 1e-6)
+
+    def probes(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The nearest list of each vector, and pairs (row, list) of vectors and lists to be asked."""
+        near, hits = self._level(x, 0)
+        row, first = np.nonzero(hits)
+        inner, hits = self._level(x[row] - self.levels[0][first], 1)
+        own = np.empty(len(x), dtype=np.int64)
+        at_home = first == near[row]
+        own[row[at_home]] = near * len(self.levels[1]) + inner[at_home]
+        pair, second = np.nonzero(hits)
+        row, probed = row[pair], first[pair] * len(self.levels[1]) + second
+        # Of two lists the sum of their numbers decides which one asks the other.
+        asks = (probed == own[row]) | ((own[row] < probed) == ((own[row] + probed) % 2 == 0))
+        return own, row[asks], probed[asks]
+
+    def table_distances(self, queries: np.ndarray, number: int, codes: np.ndarray) -> np.ndarray:
         """Distances from exact queries to the coded vectors of one list, summed from tables."""
-        rest = queries - self.lists[centre]
+        rest = queries - self.centre(number)
         total = np.zeros((len(queries), len(codes)))
         for i, (p, book) in enumerate(zip(self.parts, self.books)):
             total += _squares(rest[:, p], book)[:, codes[:, i]]
@@ -111,7 +148,8 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.95, sample_rows: int =
     its own), one row per row.  Vectors that are NULL, empty, zero or hold NULL or
     non-finite entries are linked with nothing, as are rows without a vec_id.  Vectors of
     different length are never linked.  Centroids and codes are fitted on about
-    ``sample_rows`` different vectors; every vector is indexed.
+    ``sample_rows`` different vectors; every vector is indexed.  A pair may be missed if it differs
+    nearly in the direction of another list alone; all links that are found are exact.
     """
     spark = embeddings.sparkSession
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
@@ -143,26 +181,28 @@ def _links(vectors: DataFrame, count: int, cosine: float, sample_rows: int) -> D
     """For each vector and probed list: copies linked there, and the smallest id reached."""
     share = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample_rows / count))
     drawn = vectors.filter(share).select("embedding").toPandas()["embedding"].tolist() or [vectors.first()["embedding"]]
-    model = Quantiser(unit(np.array(drawn, dtype=np.float64)), min(MOST_LISTS, max(1, count // LIST_ROWS)))
     reach = float(np.sqrt(2 - 2 * cosine))
+    model = Quantiser(unit(np.array(drawn, dtype=np.float64)), max(1, count // LIST_ROWS), reach)
     task = vectors.sparkSession.sparkContext.broadcast(model)
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = unit(np.array(batch.column("embedding").to_pylist(), dtype=np.float64))
-            near, probes = task.value.probes(x, reach)
-            codes, off = task.value.encode(x, near)
-            query, probed = np.nonzero(probes)
-            ids, copies = batch.column("vec_id").to_numpy(), batch.column("copies").to_numpy()
-            exact = [v.tobytes() for v in x]
-            # A vector is stored once in its own list and asks every list that it probes.
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([near, probed])), pa.array(np.repeat([True, False], [len(x), len(query)])),
-                 pa.array(np.concatenate([ids, ids[query]])), pa.array(np.concatenate([copies, copies[query]])),
-                 pa.array(np.concatenate([off, np.zeros(len(query))])),
-                 pa.array([c.tobytes() for c in codes] + [b""] * len(query), pa.binary()),
-                 pa.array(exact + [exact[q] for q in query.tolist()], pa.binary())],
-                names=["list", "stored", "vec_id", "copies", "off", "codes", "vector"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, _STEP):
+                batch = whole.slice(start, _STEP)
+                x = unit(np.array(batch.column("embedding").to_pylist(), dtype=np.float64))
+                near, query, probed = task.value.probes(x)
+                codes, off = task.value.encode(x, near)
+                ids, copies = batch.column("vec_id").to_numpy(), batch.column("copies").to_numpy()
+                exact = [v.tobytes() for v in x]
+                # A vector is stored once in its own list and asks every list that it probes.
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([near, probed])), pa.array(np.repeat([True, False], [len(x), len(query)])),
+                     pa.array(np.concatenate([np.ones(len(x), dtype=bool), probed == near[query]])),
+                     pa.array(np.concatenate([ids, ids[query]])), pa.array(np.concatenate([copies, copies[query]])),
+                     pa.array(np.concatenate([off, np.zeros(len(query))])),
+                     pa.array([c.tobytes() for c in codes] + [b""] * len(query), pa.binary()),
+                     pa.array(exact + [exact[q] for q in query.tolist()], pa.binary())],
+                    names=["list", "stored", "own", "vec_id", "copies", "off", "codes", "vector"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["list", "stored_block", "query_block"]):
@@ -178,16 +218,20 @@ def _links(vectors: DataFrame, count: int, cosine: float, sample_rows: int) -> D
             for i in range(0, len(a), 1 << 16):
                 p, q = a[i : i + (1 << 16)], b[i : i + (1 << 16)]
                 linked[p, q] = np.einsum("ij,ij->i", vectors_[queries[p]], vectors_[members[q]]) >= cosine
-            links = linked @ group["copies"].to_numpy()[members]
+            copies = group["copies"].to_numpy()
+            links = linked @ copies[members]
+            # Members ask their own list as well, but not the list of a guest.
+            guests = ~group["own"].to_numpy()[queries]
+            returned = copies[queries[guests]] @ linked[guests]
             low_query, low_member = _first_reached(linked, ids[queries], ids[members])
             some, others = np.flatnonzero(links), np.flatnonzero(linked.any(axis=0))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([ids[queries][some], ids[members][others]])),
-                 pa.array(np.concatenate([links[some], np.zeros(len(others), dtype=np.int64)])),
+                 pa.array(np.concatenate([links[some], returned[others]])),
                  pa.array(np.concatenate([low_query[some], low_member[others]]))], names=["vec_id", "links", "first_id"])
 
     rows = written(vectors.select("vec_id", "copies", "embedding").mapInArrow(
-        index, "list long, stored boolean, vec_id long, copies long, off double, codes binary, vector binary"), "inverted-lists")
+        index, "list long, stored boolean, own boolean, vec_id long, copies long, off double, codes binary, vector binary"), "inverted-lists")
     sizes = rows.groupBy("list").agg(*(
         F.greatest(F.lit(1), F.ceil(F.count_if(side) / BLOCK_ROWS)).cast("int").alias(name)
         for side, name in ((F.col("stored"), "_stored_parts"), (~F.col("stored"), "_query_parts"))))
@@ -195,7 +239,7 @@ def _links(vectors: DataFrame, count: int, cosine: float, sample_rows: int) -> D
     def block(own: str) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.col(own)).cast("int")
 
-    dealt = rows.join(F.broadcast(sizes), "list")
+    dealt = rows.join(sizes, "list")
     dealt = dealt.withColumn("stored_block", F.explode(F.when(F.col("stored"), F.array(block("_stored_parts"))).otherwise(
         F.sequence(F.lit(0), F.col("_stored_parts") - 1))))
     dealt = dealt.withColumn("query_block", F.explode(F.when(~F.col("stored"), F.array(block("_query_parts"))).otherwise(

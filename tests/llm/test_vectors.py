@@ -33,8 +33,9 @@ def invented_rows():
     return [(int(i), rows[k]) for i, k in zip(rng.permutation(len(rows)) * 2, range(len(rows)))]
 
 
-@pytest.mark.parametrize(("lists", "block"), [(500, 2048), (20, 4)])
-def test_links_equal_those_of_all_pairs(spark, monkeypatch, lists, block):
+@pytest.mark.parametrize(("lists", "first", "block"), [(500, 1024, 2048), (20, 1024, 4), (10, 6, 2048)])
+def test_links_equal_those_of_all_pairs(spark, monkeypatch, lists, first, block):
+    monkeypatch.setattr(vectors, "FIRST_LISTS", first)
     monkeypatch.setattr(vectors, "LIST_ROWS", lists)
     monkeypatch.setattr(vectors, "BLOCK_ROWS", block)
     rows = invented_rows()
@@ -50,3 +51,15 @@ def test_no_usable_vector(spark):
     rows = [(None, [1.0, 0.0]), (3, None)]
     assert sorted(map(tuple, near_vectors(spark.createDataFrame(rows, schema)).collect()), key=str) == [
         (3, 0, 3, True), (None, 0, None, True)]
+
+
+def test_recall_with_few_probes(spark):
+    """Relatives at about the threshold, around centres without structure."""
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(1500, 64))
+    points = np.concatenate([centres, centres + 0.31 * rng.normal(size=centres.shape)])
+    table = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in near_vectors(table).collect()}
+    wanted = expected(list(enumerate(points.tolist())))
+    assert all(found[i] <= n for i, (n, _, _) in wanted.items())
+    assert sum(found.values()) >= 0.99 * sum(n for n, _, _ in wanted.values()) > 100
