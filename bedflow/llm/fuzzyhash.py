@@ -10,6 +10,7 @@ still have one in common.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,8 +25,10 @@ _LETTER = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uin
 WINDOW = 7
 # The finest signature has at most this many chunks.
 CHUNKS = 64
+# Most block sizes in a chunk.
+LONGEST = 8
 SIZES = 3
-# Signatures without a common run of this many chunks count as unrelated.
+# Signatures without a common run of this many chunks, or of half the shorter one, count as unrelated.
 COMMON_RUN = 5
 # Bytes hashed at once, so that a very long text needs little memory.
 _STEP = 1 << 20
@@ -40,40 +43,61 @@ def _window_hashes(data: np.ndarray) -> np.ndarray:
     return total * np.uint64(0x9E3779B97F4A7C15)
 
 
+def _scan(data: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Piece by piece: where it starts, the window hash at each byte, and the sum of all hashes up to it."""
+    before = np.zeros(1, dtype=np.uint64)
+    for start in range(0, len(data), _STEP):
+        lead = min(start, WINDOW - 1)
+        hashes = _window_hashes(data[start - lead : start + _STEP])[lead:]
+        total = before + np.cumsum(hashes ^ (hashes >> np.uint64(31)))
+        yield start, hashes >> np.uint64(24), total
+        before = total[-1:]
+
+
 @lru_cache(maxsize=8)
 def fingerprint(text: str) -> str:
     """``size:signature:signature:signature`` with the exponent of the smallest block size.
 
-    Equal texts have equal fingerprints.  The empty text has empty signatures.
+    Equal texts have equal fingerprints.  The empty text has empty signatures.  A text that
+    repeats itself has either very many cuts of a size or none.  So a cut that looks like one of
+    the last few doesn't count, and a chunk of LONGEST block sizes ends without a cut.
     """
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
-    # Chunks of the smallest size that may still be used: (level of the cut, sum of hashes).
-    least = max(0, (len(data) // CHUNKS).bit_length() - 2)
-    levels, sums, rest = [], [], np.zeros(1, dtype=np.uint64)
-    for start in range(0, len(data), _STEP):
-        lead = min(start, WINDOW - 1)
-        hashes = _window_hashes(data[start - lead : start + _STEP])[lead:]
-        high = hashes >> np.uint64(24)
-        cuts = np.flatnonzero((high & np.uint64((1 << least) - 1)) == 0)
-        total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(hashes ^ (hashes >> np.uint64(31)))])
-        ends = total[cuts + 1]
-        if len(cuts):
-            sums.append(np.diff(ends, prepend=np.uint64(0)))
-            sums[-1][:1] += rest
-            levels.append(high[cuts])
-            rest = total[-1:] - ends[-1:]
-        else:
-            rest = rest + total[-1:]
-    marks = np.concatenate([*levels, np.zeros(1, dtype=np.uint64)])
-    total = np.cumsum(np.concatenate([*sums, rest]))
-    size = least
-    while np.count_nonzero((marks[:-1] & np.uint64((1 << size) - 1)) == 0) > CHUNKS and size < 40:
+    if not len(data):
+        return ":".join(["0", *[""] * SIZES])
+    size = max(0, (len(data) // CHUNKS).bit_length() - 2)
+    places, marks, totals = [], [], []
+    for start, high, total in _scan(data):
+        cuts = np.flatnonzero((high & np.uint64((1 << size) - 1)) == 0)
+        places.append(start + cuts)
+        marks.append(high[cuts])
+        totals.append(total[cuts])
+    last = total[-1:]
+    places, marks, totals = map(np.concatenate, (places, marks, totals))
+
+    def chunk_ends(exponent: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which cuts count at a block size, and where chunks end without a cut."""
+        kept = np.flatnonzero((marks & np.uint64((1 << exponent) - 1)) == 0)
+        again = np.zeros(len(kept), dtype=bool)
+        for back in range(1, 5):
+            again[back:] |= marks[kept[back:]] == marks[kept[:-back]]
+        kept = kept[~again]
+        edges = np.concatenate([[-1], places[kept], [len(data) - 1]])
+        extra = np.maximum(np.diff(edges) - 1, 0) // (LONGEST << exponent)
+        step = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra) + 1
+        return kept, np.repeat(edges[:-1], extra) + step * (LONGEST << exponent)
+
+    while sum(map(len, chunk_ends(size))) > CHUNKS:
         size += 1
     parts = []
     for exponent in range(size, size + SIZES):
-        kept = np.append(np.flatnonzero((marks[:-1] & np.uint64((1 << exponent) - 1)) == 0), len(marks) - 1)
-        chunks = np.diff(total[kept], prepend=np.uint64(0))
-        parts.append(_ALPHABET[(mix(chunks) >> np.uint64(58)).astype(np.int64)].tobytes().decode() if len(data) else "")
+        kept, forced = chunk_ends(exponent)
+        at, sums = np.append(places[kept], len(data)), [totals[kept], last]
+        if len(forced):
+            at = np.concatenate([at, forced])
+            sums += [total[forced[(forced >= start) & (forced < start + len(total))] - start] for start, _, total in _scan(data)]
+        chunks = np.diff(np.concatenate(sums)[np.argsort(at, kind="stable")], prepend=np.uint64(0))
+        parts.append(_ALPHABET[(mix(chunks) >> np.uint64(58)).astype(np.int64)].tobytes().decode())
     return ":".join([str(size), *parts])
 
 
@@ -94,7 +118,7 @@ def likeness(a: str, b: str) -> float:
     """1 for equal fingerprints, else 1 minus the share of edits at the finest block size both have.
 
     Edits are insertions and deletions of chunks.  0 if no block size is common or
-    no run of COMMON_RUN chunks is, as of texts that share nothing.
+    no run of COMMON_RUN chunks is, as of texts that share nothing; half of a shorter signature will do.
     """
     if a == b:
         return 1.0
@@ -103,8 +127,9 @@ def likeness(a: str, b: str) -> float:
     if abs(shift) >= SIZES:
         return 0.0
     x, y = parts_a[max(0, -shift)], parts_b[max(0, shift)]
-    runs = {x[i : i + COMMON_RUN] for i in range(len(x) - COMMON_RUN + 1)}
-    if not any(y[i : i + COMMON_RUN] in runs for i in range(len(y) - COMMON_RUN + 1)):
+    run = min(COMMON_RUN, max(1, min(len(x), len(y)) // 2))
+    runs = {x[i : i + run] for i in range(len(x) - run + 1)}
+    if not any(y[i : i + run] in runs for i in range(len(y) - run + 1)):
         return 0.0
     return 2 * _common_length(x, y) / (len(x) + len(y))
 

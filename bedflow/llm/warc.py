@@ -39,6 +39,13 @@ def digest(data: bytes) -> str:
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path and the path in it; Spark's names of a scheme are translated to Arrow's.
+
+    Tasks reach S3 with the credentials that Arrow finds in their environment.
+    """
+    for scheme in ("s3a:", "s3n:"):
+        if path.startswith(scheme):
+            path = "s3:" + path.removeprefix(scheme)
     if path.startswith("file:"):
         path = "/" + path.removeprefix("file:").lstrip("/")
     return fs.FileSystem.from_uri(path)

@@ -60,3 +60,11 @@ def test_tables_of_no_or_one_row(spark):
     assert edit_resistance(spark.createDataFrame([], schema)).collect() == []
     (row,) = edit_resistance(spark.createDataFrame([(None, "abcd")], schema)).collect()
     assert row.edited_sha256 == hashlib.sha256(b"abab").hexdigest()
+
+
+@pytest.mark.parametrize("line", ["The ", "over and over again. ", "a", "one line of a menu\nand another line of it\n"])
+def test_texts_that_repeat_themselves_have_many_chunks(line):
+    text = (line * 9000)[:30_000]
+    assert all(len(part) >= 5 for part in fingerprint(text).split(":")[1:])
+    edited = text[:15_000] + invented_text(random.Random(3), 4000)[:15_000]
+    assert 0.15 < likeness(fingerprint(text), fingerprint(edited)) < 1

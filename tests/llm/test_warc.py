@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from bedflow.llm import warc
 from bedflow.llm.warc import BadRecord, members, parse, read_archives, record, write_archives
 
 SCHEMA = "page_id long, url string, html string, first_id int"
@@ -46,3 +47,8 @@ def test_each_record_is_a_gzip_member_and_damage_is_found():
             parse(damaged)
     with pytest.raises(BadRecord):
         list(members(io.BytesIO(data[0][:-5])))
+
+
+def test_scheme_names_of_spark_are_known():
+    system, path = warc._open("s3a://bucket/folder/x.warc.gz?region=eu-west-1")
+    assert system.type_name == "s3" and path == "bucket/folder/x.warc.gz"
