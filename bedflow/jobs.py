@@ -10,12 +10,14 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bedflow.plans import analyses, batch, graph, models, outcomes, quality, rates, series, stored, versions
+from bedflow.plans import analyses, batch, delays, graph, levels, models, outcomes, quality, rates, series, stored, versions
 from bedflow.session import new_subdir, work_dir
 from bedflow.sources.schemas import CAPACITY_SCHEMA, POPULATION_SCHEMA
 from bedflow.sources.sinks import publish, read_current
 from bedflow.sources.tables import Inputs, load_inputs, read_table, table_path
 from bedflow.streaming import jobs as streams
+from bedflow.streaming.matching import run_streaming_report_status
+from bedflow.streaming.silences import run_streaming_silent_facility_alerts
 
 
 def _inputs(spark: SparkSession, base_dir: str) -> Inputs:
@@ -307,6 +309,19 @@ def outcome_reporting_triangle(spark: SparkSession, base_dir: str) -> DataFrame:
     return rates.outcome_reporting_triangle(_clean(spark, base_dir))
 
 
+def delay_adjusted_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Also publishes, per age in weeks, how near the raw counts and the estimates came to the final ones."""
+    root = _output_root(spark, "delay_adjusted_outcomes")
+    publish(delays.delay_adjusted_outcomes(_clean(spark, base_dir)), f"{root}/estimates")
+    adjusted = read_current(spark, f"{root}/estimates")
+    publish(delays.estimates_by_age(adjusted), f"{root}/by_age", single_file=True)
+    return adjusted
+
+
+def icu_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return levels.icu_level_shifts(_clean(spark, base_dir))
+
+
 def state_icu_growth_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return rates.state_icu_growth_rate(_clean(spark, base_dir))
 
@@ -330,15 +345,19 @@ def raw_report_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return batch.raw_report_validation(_inputs(spark, base_dir), _output_root(spark, "validation"))
 
 
-def _report_source(spark: SparkSession, base_dir: str) -> str:
-    """Stream source for the report table: its folder, or a glob matching the single file."""
-    path = table_path(base_dir, "registro_ocupacao")
+def _stream_source(spark: SparkSession, base_dir: str, table: str) -> str:
+    """Stream source for a table: its folder, or a glob matching the single file."""
+    path = table_path(base_dir, table)
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return f"{path}*" if fs.isFile(p) else path
 
 
+def _report_source(spark: SparkSession, base_dir: str) -> str:
+    return _stream_source(spark, base_dir, "registro_ocupacao")
+
+
 def streaming_clean_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _inputs(spark, base_dir)
     return streams.run_streaming_clean_reports(spark, _report_source(spark, base_dir), i.status, i.locations,
@@ -377,3 +396,12 @@ def streaming_deletion_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _inputs(spark, base_dir)
     return streams.run_streaming_deletion_alerts(spark, _report_source(spark, base_dir), i.status,
                                                  new_subdir(spark, "streaming-deleted"))
+
+
+def streaming_silent_facility_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_streaming_silent_facility_alerts(spark, _report_source(spark, base_dir), new_subdir(spark, "streaming-silent"))
+
+
+def streaming_report_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_streaming_report_status(spark, _report_source(spark, base_dir), _stream_source(spark, base_dir, "status_envio"),
+                                       new_subdir(spark, "streaming-status"))
