@@ -41,6 +41,8 @@ def analysis_batch_run(inputs: Inputs, output_root: str, run_date: str | None =
         df.write.parquet(path)
         return spark.read.parquet(path)
 
+    # Each source table is read once, so all results are of the same state of it.
+    inputs = Inputs(**{name: stored(f"inputs/{name}", df) for name, df in vars(inputs).items()})
     clean = stored("clean_reports", clean_reports(inputs.reports, inputs.status, inputs.locations))
     counts = {"clean_reports": clean.count()}
     for name in CLEAN_ANALYSES:

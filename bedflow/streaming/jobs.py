@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from bedflow.functions.metrics import percent_deviation, to_double
 from bedflow.operators.aggregates import DEATHS, DISCHARGES, ICU_TREND_MEASURES, added
 from bedflow.operators.cleaning import UPDATE_DAY, drop_deleted, join_location, zero_fill
-from bedflow.operators.upsert import clean_from_winners, last_batch, merge_reports, read_winners
+from bedflow.operators.upsert import REWRITE_AFTER, changed_winners, clean_from_winners, last_batch, merge_reports, read_winners
 from bedflow.operators.windows import trailing_mean_units
 from bedflow.functions.periods import cast_date
 from bedflow.sources.schemas import REPORT_SCHEMA
-from bedflow.plans.analyses import icu_trend
+from bedflow.plans.analyses import trend_of_daily_load
 from bedflow.sources.sinks import publish, read_commit, read_current, record_commit
 
 
@@ -82,31 +82,61 @@ def run_streaming_clean_reports(spark: SparkSession, source: str, status: DataFr
     return clean_from_winners(read_winners(spark, store), locations)
 
 
+def _add_changes(spark: SparkSession, store: str, locations: DataFrame, totals: str, keys: list[str], sums: dict[str, list[str]]) -> None:
+    """Bring stored totals of the clean table up to date with the winners that have changed since.
+
+    Each version of the table holds changes: what new winners add less what the replaced ones
+    had added.  The commit names the versions that count and the last batch in them, so a batch is
+    never added twice.
+    """
+    done, last = read_commit(spark, totals) or {"batch": None, "counted": []}, last_batch(spark, store)
+    if last == done["batch"]:
+        return
+    old, new = (clean_from_winners(w, locations).select(*keys, *(added(c).alias(n) for n, c in sums.items()), F.lit(1).alias("_rows"))
+                for w in changed_winners(spark, store, done["batch"]))
+    names, counted = [*sums, "_rows"], done["counted"] + ([done["version"]] if "version" in done else [])
+    changes = new.unionByName(old.select(*keys, *((-F.col(n)).alias(n) for n in names)))
+    if len(counted) >= REWRITE_AFTER:
+        changes, counted = changes.unionByName(_changes(spark, totals)), []
+    changes = changes.groupBy(*keys).agg(*(F.sum(n).cast("long").alias(n) for n in names))
+    unchanged = F.lit(True)
+    for n in names:
+        unchanged = unchanged & (F.col(n) == 0)
+    publish(changes.filter(~unchanged), totals, {"batch": last, "counted": counted})
+
+
+def _changes(spark: SparkSession, totals: str) -> DataFrame:
+    record = read_commit(spark, totals)
+    return spark.read.parquet(*(f"{totals}/{version}" for version in [*record["counted"], record["version"]]))
+
+
+def _current_totals(spark: SparkSession, totals: str, keys: list[str], sums: dict[str, list[str]]) -> DataFrame:
+    """The sums of all changes, for groups that still have a clean row."""
+    return _changes(spark, totals).groupBy(*keys).agg(*(F.sum(n).alias(n) for n in [*sums, "_rows"])).filter("_rows > 0").drop("_rows")
+
+
 def run_streaming_state_daily_exits(spark: SparkSession, source: str, status: DataFrame, locations: DataFrame,
                                     state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Deaths and discharges per state and notification day over the current winners.
 
-    Totals are summed anew from the winners, so a replaced report leaves nothing behind and a
-    stop between two writes loses nothing.
+    A micro-batch changes only the totals of the states and days that its reports touch; a
+    replaced report is taken out again.
     """
-    totals, keys = f"{state_dir}/totals", ["estado", "data_notificacao"]
-
-    def result(store: str) -> None:
-        clean = clean_from_winners(read_winners(spark, store), locations)
-        publish(clean.groupBy(*keys).agg(F.sum(added(DEATHS)).cast("bigint").alias("deaths"),
-                                         F.sum(added(DISCHARGES)).cast("bigint").alias("discharges")), totals)
-
-    _merge_stream(spark, source, status, state_dir, max_files_per_trigger, result)
-    return read_current(spark, totals)
+    totals, keys, sums = f"{state_dir}/totals", ["estado", "data_notificacao"], {"deaths": DEATHS, "discharges": DISCHARGES}
+    _merge_stream(spark, source, status, state_dir, max_files_per_trigger,
+                  lambda store: _add_changes(spark, store, locations, totals, keys, sums))
+    return _current_totals(spark, totals, keys, sums)
 
 
 def run_streaming_icu_trend(spark: SparkSession, source: str, status: DataFrame, locations: DataFrame,
                             state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Republish the ICU trend over the current winners after every micro-batch."""
-    trend = f"{state_dir}/trend"
+    """Republish the ICU trend after every micro-batch, from daily sums that only changed reports alter."""
+    daily, trend = f"{state_dir}/daily", f"{state_dir}/trend"
+    keys, sums = ["data_notificacao"], {"total_leitos_uti_dia": ICU_TREND_MEASURES}
 
     def result(store: str) -> None:
-        publish(icu_trend(clean_from_winners(read_winners(spark, store), locations)), trend, single_file=True)
+        _add_changes(spark, store, locations, daily, keys, sums)
+        publish(trend_of_daily_load(_current_totals(spark, daily, keys, sums)), trend, single_file=True)
 
     _merge_stream(spark, source, status, state_dir, max_files_per_trigger, result)
     return read_current(spark, trend).orderBy(F.col("data_notificacao").asc_nulls_last())

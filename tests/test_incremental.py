@@ -83,6 +83,25 @@ def test_store_equals_rebuild_after_every_batch_and_replay(spark):
     assert _bag(_stored(spark, state, locations)) == before
 
 
+def test_batches_are_committed_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "COMMIT_BATCHES", 1)
+    status, locations, batches = _status(spark), _locations(spark), _batches()
+    state = os.path.join(tempfile.mkdtemp(prefix="inc-test-"), "state")
+    commits, commit = [], upsert.record_commit
+
+    def stopped_at_the_second(*args):
+        if commits:
+            raise KeyboardInterrupt
+        commits.append(commit(*args))
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(upsert, "record_commit", stopped_at_the_second)
+        merge_reports(_delivered(spark, batches), status, state)
+    assert last_batch(spark, state) == batches[0][0]
+    assert merge_reports(_delivered(spark, batches), status, state) == len(batches) - 1
+    assert _bag(_stored(spark, state, locations)) == _bag(clean_reports(reports_df(spark, ROWS), status, locations))
+
+
 def test_resume_after_a_stop_continues_with_the_first_unmerged_batch(spark):
     status, locations = _status(spark), _locations(spark)
     state = os.path.join(tempfile.mkdtemp(prefix="inc-test-"), "state")
