@@ -10,7 +10,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bedflow.plans import analyses, batch, delays, graph, levels, models, outcomes, quality, rates, series, stored, versions
+from bedflow.plans import analyses, batch, delays, graph, levels, models, outcomes, periods, quality, rates, series, stored, versions
 from bedflow.session import new_subdir, work_dir
 from bedflow.sources.schemas import CAPACITY_SCHEMA, POPULATION_SCHEMA
 from bedflow.sources.sinks import publish, read_current
@@ -305,6 +305,22 @@ def municipality_outcome_per_capita(spark: SparkSession, base_dir: str) -> DataF
     return rates.municipality_outcome_per_capita(_clean(spark, base_dir), population)
 
 
+def municipality_excess_mortality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rates.municipality_excess_mortality(_clean(spark, base_dir))
+
+
+def distinct_hospitals_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stores what every span needs once, and answers all of them from it."""
+    store = _output_root(spark, "facility_returns")
+    publish(periods.facility_returns(_clean(spark, base_dir)), store)
+    return periods.distinct_hospitals_by_period(read_current(spark, store))
+
+
+def report_revision_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _inputs(spark, base_dir)
+    return versions.report_revision_survival(i.reports, i.status)
+
+
 def outcome_reporting_triangle(spark: SparkSession, base_dir: str) -> DataFrame:
     return rates.outcome_reporting_triangle(_clean(spark, base_dir))
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedflow.functions.metrics import percent, ratio, to_double
-from bedflow.functions.periods import cast_date, month_start
-from bedflow.operators.aggregates import DEATHS, DISCHARGES, grouped_sums
+from bedflow.functions.periods import cast_date, date_range_filter, month_start
+from bedflow.operators.aggregates import DEATHS, DISCHARGES, added, grouped_sums
 from bedflow.operators.cleaning import latest_per_key, stored_winners
 from bedflow.plans.outcomes import municipality_monthly_outcomes
 from bedflow.plans.series import state_daily_icu_snapshot
@@ -81,3 +81,31 @@ def state_icu_growth_rate(clean: DataFrame) -> DataFrame:
         "estado", "dia", "icu_snapshot", to_double(ratio(F.col("_sum"), F.col("_days"))).alias("media_movel_7d"), "crescimento_pct",
         F.when(F.col("crescimento_pct").isNotNull() & earlier.isNotNull(),
                (F.col("crescimento_pct") > 0) & (F.col("crescimento_pct") > earlier)).alias("acelerando"))
+
+
+def municipality_excess_mortality(clean: DataFrame, start: str = "2022-01-01", end: str = "2023-03-31") -> DataFrame:
+    """Deaths of each municipality against those expected from its exits at national rates.
+
+    Rates are taken per month and case type (suspected, confirmed), so neither a bad month nor
+    many confirmed cases alone stand out.  ``z_score`` sets the excess against chance, which the
+    plain rate does not: few patients give high rates easily.
+    """
+    kinds = {"suspeita": ("saida_suspeita_obitos", "saida_suspeita_altas"), "confirmada": ("saida_confirmada_obitos", "saida_confirmada_altas")}
+    sums = [F.sum(c).alias(c) for pair in kinds.values() for c in pair]
+    months = date_range_filter(clean, "data_notificacao", start, end).groupBy(
+        "municipio", "estado", month_start("data_notificacao").alias("month")).agg(*sums)
+    nation = months.groupBy("month").agg(*sums).select("month", *(
+        F.when(F.col(deaths) + F.col(discharges) != 0, F.col(deaths) / (F.col(deaths) + F.col(discharges))).otherwise(0.0).alias(f"_rate_{kind}")
+        for kind, (deaths, discharges) in kinds.items()))
+    expected, variance = F.lit(0.0), F.lit(0.0)
+    for kind, (deaths, discharges) in kinds.items():
+        exits, rate = F.col(deaths) + F.col(discharges), F.col(f"_rate_{kind}")
+        expected, variance = expected + exits * rate, variance + exits * rate * (1 - rate)
+    totals = months.join(nation, "month").groupBy("municipio", "estado").agg(
+        F.sum(added(DEATHS)).alias("total_obitos"), F.sum(added(DISCHARGES)).alias("total_altas"),
+        F.sum(expected).alias("obitos_esperados"), F.sum(variance).alias("_variance")).filter("total_altas > 0")
+    excess = F.when(F.col("_variance") > 0, (F.col("total_obitos") - F.col("obitos_esperados")) / F.sqrt("_variance"))
+    return totals.select(
+        "municipio", "estado", "total_obitos", "total_altas", "obitos_esperados",
+        F.when(F.col("obitos_esperados") > 0, F.col("total_obitos") / F.col("obitos_esperados")).alias("razao"),
+        F.round(excess, 2).alias("z_score"), (excess > 3).alias("acima_do_esperado"))

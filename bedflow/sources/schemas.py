@@ -76,6 +76,8 @@ CAPACITY_SCHEMA = _struct(
     ]
 )
 
+MUNICIPALITY_SCHEMA = _struct([("id_municipio", T.LongType()), ("estado", T.StringType()), ("municipio", T.StringType())])
+
 POPULATION_SCHEMA = _struct([("estado", T.StringType()), ("municipio", T.StringType()), ("populacao", T.LongType())])
 
 TABLE_SCHEMAS = {
