@@ -67,6 +67,10 @@ def new_subdir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+# Intermediate tables that this process has written and not removed.
+_written: list[str] = []
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared working folder and read it back.
 
@@ -74,5 +78,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     executor never repeats the steps before them.
     """
     path = new_subdir(df.sparkSession, name)
+    _written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_written(spark: SparkSession) -> int:
+    """Remove all intermediate tables that this process has written; returns how many.
+
+    Results that are still to be computed may read them.  So call this once a job's result is
+    stored or collected, and while no other job of the process is running.
+    """
+    count = 0
+    while _written:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_written.pop())
+        count += bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True))
+    return count

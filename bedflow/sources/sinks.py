@@ -4,8 +4,9 @@ Each write goes to a fresh folder ``<table>/v-<id>`` that nobody reads yet.
 It becomes current only when a new commit file ``<table>/_commits/<seq>.json``
 naming it is moved into place; readers take the highest commit.  Where the file
 system renames atomically, a reader sees either the old or the new version, and
-a failed or repeated run never leaves a half-written current table.  Nothing
-is deleted: superseded versions stay until an operator removes them.
+a failed or repeated run never leaves a half-written current table.  Superseded
+versions stay for readers that still use them; :func:`remove_superseded` removes
+those that this process has written.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 COMMITS = "_commits"
+# Versions that this process has written, by table.
+_versions: dict[str, list[str]] = {}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -84,6 +87,7 @@ def publish(df: DataFrame, table_dir: str, extra: dict | None = None, partition_
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    _versions.setdefault(table_dir, []).append(version)
     writer.parquet(path)
     record_commit(df.sparkSession, table_dir, {"version": version, **(extra or {})})
     return path
@@ -100,3 +104,17 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
     return spark.read.parquet(path)
+
+
+def remove_superseded(spark: SparkSession, table_dir: str) -> int:
+    """Remove versions of a table that this process has written and the latest commit doesn't name; returns how many.
+
+    Call it when no reader uses them any more.
+    """
+    used = json.dumps(read_commit(spark, table_dir))
+    old = [v for v in _versions.get(table_dir, []) if v not in used]
+    for version in old:
+        fs, path = _fs(spark, f"{table_dir}/{version}")
+        fs.delete(path, True)
+        _versions[table_dir].remove(version)
+    return len(old)
