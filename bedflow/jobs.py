@@ -10,7 +10,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bedflow.plans import analyses, batch, delays, graph, levels, models, outcomes, periods, quality, rates, series, stored, versions
+from bedflow.plans import analyses, batch, delays, graph, levels, models, outcomes, periods, quality, rates, series, sharing, stored, versions
 from bedflow.session import new_subdir, work_dir
 from bedflow.sources.schemas import CAPACITY_SCHEMA, POPULATION_SCHEMA
 from bedflow.sources.sinks import publish, read_current
@@ -356,6 +356,13 @@ def analysis_batch_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return batch.analysis_batch_run(_inputs(spark, base_dir), _output_root(spark, "analysis_runs"))
 
 
+def shareable_submissions(spark: SparkSession, base_dir: str, secret: bytes) -> DataFrame:
+    """Publishes the submission table with pseudonyms instead of accounts; ``secret`` stays with the caller."""
+    root = _output_root(spark, "shareable_submissions")
+    publish(sharing.shareable_submissions(_inputs(spark, base_dir).status, secret), root)
+    return read_current(spark, root)
+
+
 def raw_report_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publishes quarantine and validated tables under the working folder; returns the quarantine."""
     return batch.raw_report_validation(_inputs(spark, base_dir), _output_root(spark, "validation"))
