@@ -9,7 +9,7 @@ import pytest
 from bedflow.operators.cleaning import clean_reports
 from bedflow.plans.analyses import icu_trend
 from bedflow.streaming import jobs
-from tests.builders import live_status_for, locations_df, report, reports_df
+from tests.builders import live_status_for, locations_df, report, reports_df, status_df
 
 FILES = [
     [report(1, notified="2022-03-01 10:00", ocupacao_confirmado_uti=5, saida_confirmada_obitos=3)],
@@ -63,3 +63,27 @@ def test_stop_before_the_totals_are_written_loses_nothing(spark, tables, monkeyp
         patch.setattr(jobs, "publish", stopped)
         jobs.run_streaming_state_daily_exits(spark, source, status, locations, state, 1)
     assert _bag(jobs.run_streaming_state_daily_exits(spark, source, status, locations, state, 1)) == _exits(clean)
+
+
+def test_windows_and_alerts_over_several_micro_batches(spark):
+    rows = [[report(1, created="2022-03-01 10:59:59", updated="2022-03-01 10:10"), report(1, created="2022-03-01 10:59:59", updated="2022-03-01 10:10")],
+            [report(1, created="2022-03-01 11:00", updated="2022-03-01 10:20", id_status=11), report(2, created="2022-03-01 11:30", updated=None)],
+            # Created 72 hours after its notification, and again as a copy in a later file.
+            [report(3, notified="2022-03-01 00:00", created="2022-03-04 00:00", updated=None)],
+            [report(3, notified="2022-03-01 00:00", created="2022-03-04 00:00", updated=None), report(1, updated="2022-03-01 09:00", created="2022-03-01 10:00", id_status=12)]]
+    source, state = tempfile.mkdtemp(prefix="stream-test-"), tempfile.mkdtemp(prefix="stream-state-")
+    for part in rows:
+        reports_df(spark, part).coalesce(1).write.mode("append").parquet(source)
+    status = status_df(spark, [(1, False, "API", "a"), (11, True, "API", "a"), (11, False, "WEB", "a"), (12, False, "API", "a"), (2, None, None, "a")])
+
+    hours = jobs.run_streaming_hourly_submissions(spark, source, status, f"{state}/hourly", 1).collect()
+    assert sorted((r.window_start.hour, str(r.origem), r.pairs, r.deleted_pairs) for r in hours) == [
+        (10, "API", 3, 0), (11, "API", 1, 1), (11, "None", 1, 0), (11, "WEB", 1, 0)]
+    windows = jobs.run_streaming_sliding_submissions(spark, source, f"{state}/sliding", 1).collect()
+    assert sorted((r.window_start.strftime("%H:%M"), r.versions, r.reports) for r in windows) == [
+        ("08:15", 1, 1), ("08:30", 1, 1), ("08:45", 1, 1), ("09:00", 1, 1), ("09:15", 2, 1), ("09:30", 3, 1), ("09:45", 3, 1), ("10:00", 3, 1), ("10:15", 1, 1)]
+    late = jobs.run_streaming_late_report_alerts(spark, source, f"{state}/late", 1).collect()
+    assert [(r._id, r.delay_hours) for r in late] == [(3, 72)]
+    deleted = jobs.run_streaming_deletion_alerts(spark, source, status, f"{state}/deleted", 1).collect()
+    # The live version written earlier arrives in the last file.
+    assert [(r._id, r.id_status, r.had_live_version) for r in deleted] == [(1, 11, True)]
