@@ -8,7 +8,6 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from bedflow.functions.classify import classify_user, submitter_account

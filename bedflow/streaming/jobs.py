@@ -22,12 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedflow.functions.metrics import percent_deviation, to_double
 from bedflow.operators.aggregates import DEATHS, DISCHARGES, ICU_TREND_MEASURES, added
-from bedflow.operators.cleaning import UPDATE_DAY, drop_deleted, join_location, zero_fill
+from bedflow.operators.cleaning import drop_deleted
 from bedflow.operators.upsert import REWRITE_AFTER, changed_winners, clean_from_winners, last_batch, merge_reports, read_winners
-from bedflow.operators.windows import trailing_mean_units
-from bedflow.functions.periods import cast_date
 from bedflow.sources.schemas import REPORT_SCHEMA
 from bedflow.plans.analyses import trend_of_daily_load
 from bedflow.sources.sinks import publish, read_commit, read_current, record_commit
