@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,17 +33,18 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterato
         yield pa.concat_tables(waiting)
 
 
-def in_block_pairs(rows: DataFrame, group: str, row_id: str, parts: Column) -> DataFrame:
-    """Deal each group into ``parts`` blocks and repeat every row for each pair of blocks it belongs to.
+def in_block_pairs(rows: DataFrame) -> DataFrame:
+    """Repeat every row for each pair of blocks in which it has to meet others.
 
-    Adds ``block_a`` <= ``block_b``.  Any two rows of a group meet in the rows of
-    at least one pair, while no task has to hold more than two blocks.
+    ``rows`` says where a row lies: its ``block`` of the ``parts`` blocks of its group, of which
+    the first ``hubs`` are hubs.  These columns give way to ``block_a`` <= ``block_b``.  Rows of hubs
+    meet all rows of the group, the others only those of hubs, and no task has to hold more than
+    two blocks.
     """
-    dealt = rows.withColumn("_parts", parts.cast("int"))
-    dealt = dealt.withColumn("_own", F.pmod(F.xxhash64(row_id), F.col("_parts")).cast("int"))
-    dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-    return dealt.select(*rows.columns, F.least("_own", "_other").alias("block_a"),
-                        F.greatest("_own", "_other").alias("block_b"))
+    met = F.when(F.col("block") < F.col("hubs"), F.col("parts")).otherwise(F.col("hubs"))
+    dealt = rows.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), met.cast("long") - 1)))
+    return dealt.withColumns({"block_a": F.least("block", "_other"), "block_b": F.greatest("block", "_other")}).drop(
+        "block", "hubs", "parts", "_other")
 
 
 def local_components(linked: np.ndarray) -> np.ndarray:

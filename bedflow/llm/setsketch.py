@@ -13,8 +13,10 @@ become likelier as two sets grow alike.
    confirmed on the full sets, re-made from the texts.
 4. Confirmed links are joined to components.
 
-A family of any size is dealt into blocks which meet in pairs, and a task returns
-one link for each row, never all pairs of a group.
+A family of any size is dealt into blocks, and a task compares two of them and returns one
+link for each row, never all pairs of a group.  First all blocks meet the first one only, which
+joins a family of near copies at a cost in proportion to its size.  Then the rows that still share a
+band with another group meet those of the other groups.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedflow.llm.batches import in_block_pairs, local_components, sorted_groups
@@ -165,6 +167,40 @@ def _confirm(length: int, percent: int):
     return run
 
 
+def _links(documents: DataFrame, members: DataFrame, length: int, percent: int) -> DataFrame:
+    """Confirmed links between members of one family, which are dealt as ``in_block_pairs`` asks for."""
+    keys = ["family", "block_a", "block_b"]
+    pairs = in_block_pairs(documents.join(members, "doc_id"))
+    return pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_confirm(length, percent), "doc_id long, linked long")
+
+
+def _blocks(chosen: Column) -> Column:
+    """How many blocks the chosen rows of a family fill."""
+    return F.greatest(F.ceil(F.sum(F.when(chosen, F.col("n_shingles"))) / BLOCK_SHINGLES),
+                      F.ceil(F.count(F.when(chosen, 1)) / BLOCK_SETS))
+
+
+def _unsettled(members: DataFrame, found: DataFrame, bands: Column) -> DataFrame:
+    """The members that share a band with a group other than their own, dealt so that different groups meet.
+
+    ``found`` holds the groups so far.  Rows of a family's largest group need not meet each other, so all
+    others are its hubs.
+    """
+    grouped = members.join(found, members["doc_id"] == found["node"], "left").select(
+        "family", "doc_id", "n_shingles", "registers", F.coalesce("component", "doc_id").alias("group"))
+    banded = grouped.select("doc_id", "group", F.explode(bands).alias("band"))
+    mixed = banded.groupBy("band").agg(F.min("group").alias("lowest"), F.max("group").alias("highest")).filter("lowest < highest")
+    rows = written(grouped.join(banded.join(mixed, "band"), "doc_id", "left_semi"), "unsettled")
+    largest = rows.groupBy("family", "group").count().groupBy("family").agg(
+        F.max_by("group", F.struct("count", "group")).alias("largest"))
+    rows = rows.join(largest, "family").withColumn("hub", F.col("group") != F.col("largest"))
+    sizes = rows.groupBy("family").agg(_blocks(F.col("hub")).alias("hubs"), _blocks(~F.col("hub")).alias("others"))
+    place = F.xxhash64("doc_id")
+    block = F.when(F.col("hub"), F.pmod(place, "hubs")).otherwise(F.col("hubs") + F.pmod(place, "others"))
+    return rows.join(sizes, "family").select(
+        "family", "doc_id", "n_shingles", "registers", block.alias("block"), "hubs", (F.col("hubs") + F.col("others")).alias("parts"))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose shingle sets are alike.
 
@@ -190,14 +226,15 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     members = first.join(families, first["doc_id"] == families["node"]).select(
         "doc_id", "n_shingles", "registers", F.col("component").alias("family"))
-    sizes = members.groupBy("family").agg(F.greatest(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_SETS)).alias("parts"))
-    whole = documents.join(members.join(sizes, "family"), "doc_id")
-    pairs = in_block_pairs(whole, "family", "doc_id", F.col("parts")).drop("parts")
-    keys = ["family", "block_a", "block_b"]
-    links = pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
-        _confirm(shingle_words, percent), "doc_id long, linked long")
+    sizes = written(members.groupBy("family").agg(_blocks(F.lit(True)).alias("parts")), "family-sizes")
+    dealt = members.join(sizes, "family").withColumns({"block": F.pmod(F.xxhash64("doc_id"), "parts"), "hubs": F.lit(1)})
+    links = written(_links(documents, dealt, shingle_words, percent), "near-links")
     groups_ = connected_components(links, "doc_id", "linked")
+    large = sizes.filter("parts > 1")
+    if not large.isEmpty():
+        rest = _unsettled(members.join(large, "family", "left_semi"), groups_, bands)
+        groups_ = connected_components(
+            links.unionByName(_links(documents, rest, shingle_words, percent)), "doc_id", "linked")
 
     classes = classes.join(groups_, classes["class_id"] == groups_["node"], "left").select(
         "set_id", F.coalesce("component", "class_id").alias("group_id"))

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from bedflow.llm import setsketch
+from bedflow.llm.batches import in_block_pairs
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -65,6 +66,26 @@ def test_families_of_many_blocks_lose_no_link(spark, rows, monkeypatch):
     assert found(spark, rows[:60]) == expected(rows[:60])
 
 
+def test_a_large_family_of_copies_with_strangers_in_its_bands(spark, monkeypatch):
+    monkeypatch.setattr(setsketch, "BLOCK_SETS", 4)
+    # Made-up texts: 40 near copies, and 12 texts at about the threshold to them and to each other.
+    base = [f"w{i}" for i in range(300)]
+    copies = [" ".join([*base[:i * 7], "changed", *base[i * 7 + 1:]]) for i in range(40)]
+    others = [" ".join([*base[:i * 2], *(f"n{i}-{j}" for j in range(15 + 2 * i)), *base[15 + 4 * i:]]) for i in range(12)]
+    rows = list(enumerate(others[:6] + copies + others[6:]))
+    assert found(spark, rows) == expected(rows)
+
+
+def test_hubs_meet_all_rows_and_the_others_only_hubs(spark):
+    rows = spark.range(40).selectExpr("id", "id % 8 as block", "2 as hubs", "8 as parts")
+    tasks = {}
+    for r in in_block_pairs(rows).collect():
+        tasks.setdefault((r.block_a, r.block_b), set()).add(r.id)
+    met = {(a, b) for ids in tasks.values() for a in ids for b in ids}
+    assert {(a, b) for a in range(40) for b in range(40) if a % 8 < 2 or b % 8 < 2} <= met
+    assert sum(map(len, tasks.values())) == 10 * 8 + 30 * 2
+
+
 def test_empty_table_and_null_ids(spark):
     assert found(spark, []) == {}
     table = spark.createDataFrame([(None, "a b c", ""), (4, "a b c", ""), (4, "a b c", "")], SCHEMA)
