@@ -118,8 +118,10 @@ def learn_languages(documents: DataFrame, most: int = 500) -> CodeLengths | None
     """
     rows = documents.filter("text != '' and lang != ''").select("lang", "text", F.xxhash64("text").alias("place"))
     # The cut is found on hashes alone, so texts beyond it are never moved.
-    ranked = rows.select("lang", "place").distinct().withColumn(
-        "rank", F.row_number().over(Window.partitionBy("lang").orderBy("place"))).filter(F.col("rank") <= most)
+    # Slices are ranked first, so that one task gets a bounded number of hashes for a language.
+    ranked = rows.select("lang", "place", F.pmod("place", F.lit(256)).alias("slice")).distinct()
+    for keys in (["lang", "slice"], ["lang"]):
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("place"))).filter(F.col("rank") <= most)
     last = {r["lang"]: r["place"] for r in ranked.groupBy("lang").agg(F.max("place").alias("place")).collect()}
     if not last:
         return None
