@@ -10,7 +10,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bedflow.plans import analyses, batch, delays, graph, levels, models, outcomes, periods, quality, rates, series, sharing, stored, versions
+from bedflow.plans import analyses, batch, delays, graph, hierarchy, levels, models, outcomes, periods, quality, rates, series, sharing, stored, versions
 from bedflow.session import new_subdir, work_dir
 from bedflow.sources.schemas import CAPACITY_SCHEMA, POPULATION_SCHEMA
 from bedflow.sources.sinks import publish, read_current
@@ -284,6 +284,15 @@ def icu_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecasts
 
 
+def coherent_icu_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Past forecasts for facilities, states and the nation; their errors per level are written next to them."""
+    out = _output_root(spark, "coherent_icu_forecast")
+    publish(hierarchy.coherent_icu_forecast(_clean(spark, base_dir)), f"{out}/forecasts")
+    forecasts = read_current(spark, f"{out}/forecasts")
+    publish(hierarchy.errors_by_level(forecasts), f"{out}/errors", single_file=True)
+    return forecasts
+
+
 def repaired_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.repaired_reports(_clean(spark, base_dir))
 
