@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -31,7 +30,7 @@ from pyspark.sql import functions as F
 from bedflow.llm.wordhash import groups, split_words
 from bedflow.session import written
 
-# What a Python worker remembers of words: slots for their hashes, room for their ids, and common
+# What a task remembers of words: slots for their hashes, room for their ids, and common
 # words that others are made of.  Together about 80 MB.
 _SLOT_BITS = 21
 _ROOM = 1 << 24
@@ -131,25 +130,20 @@ class WordIds:
             yield ids[a:b]
 
 
-@lru_cache(maxsize=1)
-def _known_ids(path: str) -> WordIds:
-    """One memory per Python worker, which serves many tasks."""
-    return WordIds(path)
-
-
 def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096) -> DataFrame:
     """Tokenize every text, add ``end_id`` and cut it into pieces of at most ``capacity`` ids.
 
     ``tokenizer`` is the path of a tokenizers file, readable by every executor, whose
     tokens never span white space and ignore it: each word is then encoded once per
-    worker.  Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before
+    task.  Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before
     it) and ``ids`` (little-endian unsigned 32-bit integers).  A NULL or empty text gives
     one piece with ``end_id`` alone.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _known_ids(tokenizer)
+        # Made anew for each task: Python workers live on, and would keep it while other jobs need the memory.
+        known = WordIds(tokenizer)
         for batch in batches:
             doc_ids, pieces, starts, ids = [], [], [], []
             for doc_id, encoded in zip(batch.column("doc_id").to_pylist(), known.encode(batch.column("text").to_pylist())):

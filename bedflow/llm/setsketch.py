@@ -46,8 +46,8 @@ _STEP = 2048
 # about six standard errors of the estimate.
 MARGIN = 0.15
 # Most shingles and sets in one block of a family.
-BLOCK_SHINGLES = 1_000_000
-BLOCK_SETS = 1024
+BLOCK_SHINGLES = 500_000
+BLOCK_SETS = 512
 
 
 def band_width(similarity: float) -> int:
