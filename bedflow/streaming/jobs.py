@@ -5,10 +5,12 @@ Parquet files); the status and location tables are static.  Timestamps are
 wall-clock (``timestamp_ntz``) and no row may be dropped for lateness, so no
 watermark is set: state is kept for every key, in the checkpoint.
 
-Two patterns are used:
+Three patterns are used:
 
 * built-in stateful operators (``dropDuplicates``, grouped aggregation in
   complete mode) whose state lives in the query checkpoint;
+* sums of each micro-batch stored in the checkpoint and added up when they are
+  read, where there are about as many groups as reports;
 * ``foreachBatch`` merges into a winner store (see
   :mod:`bedflow.operators.upsert`), where each micro-batch is an idempotent
   merge, so a batch replayed after a restart changes nothing.
@@ -19,7 +21,10 @@ stops, and returns the published result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bedflow.operators.aggregates import DEATHS, DISCHARGES, ICU_TREND_MEASURES, added
@@ -161,29 +166,63 @@ def run_streaming_hourly_submissions(spark: SparkSession, source: str, status: D
     return read_current(spark, out)
 
 
-def _changed_rows(totals: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Append the groups that each micro-batch changes to a log; returns the log.
+def _summed_batches(rows: DataFrame, summed: Callable[[DataFrame], DataFrame], checkpoint: str) -> DataFrame:
+    """Keep what ``summed`` makes of each micro-batch of a stream; returns all of it so far.
 
-    A repeated micro-batch appends the same values again, so readers must take one value per key.
+    It is stored in the checkpoint, beside the stream's progress, and takes no executor memory between
+    batches.  A commit names the batches that count, so a repeated one is not added again.
     """
-    def append(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("append").parquet(out)
+    spark, log = rows.sparkSession, f"{checkpoint}/sums"
+
+    def stored(record: dict) -> DataFrame:
+        return spark.read.parquet(*(f"{log}/{f}" for f in record["folders"]))
+
+    def append(batch: DataFrame, epoch: int) -> None:
+        record = read_commit(spark, log) or {"batch": -1, "folders": []}
+        if epoch <= record["batch"]:
+            return
+        sums, folders, folder = summed(batch), record["folders"], f"rows-{uuid.uuid4().hex}"
+        if len(folders) >= REWRITE_AFTER:
+            sums, folders = sums.unionByName(stored(record)), []
+        sums.write.parquet(f"{log}/{folder}")
+        record_commit(spark, log, {"batch": epoch, "folders": [*folders, folder]})
+
+    _run(rows.writeStream.foreachBatch(append), checkpoint)
+    record = read_commit(spark, log)
+    return stored(record) if record else summed(spark.createDataFrame([], rows.schema))
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(append), checkpoint)
-    return totals.sparkSession.read.schema(totals.schema).parquet(out)
+
+QUARTERS = [0, 15, 30, 45]
+
+
+def _hourly_windows(quarters: DataFrame) -> DataFrame:
+    """Versions and distinct reports per facility and one-hour window, from the versions of each report per quarter of an hour.
+
+    A window starts with each of its four quarters.  It counts a report in the first quarter in
+    which the report occurs: where the report's previous quarter lies before the window.
+    """
+    # One shuffle serves both the sums and the look at the report's previous quarter.
+    per_report = quarters.repartition("id_hospital", "_id").groupBy("id_hospital", "_id", "quarter").agg(F.sum("n").alias("n")).withColumn(
+        "_previous", F.lag("quarter").over(Window.partitionBy("id_hospital", "_id").orderBy("quarter")))
+    starts = {f"_new_{m}": F.col("quarter") - F.expr(f"INTERVAL {m} MINUTES") for m in QUARTERS}
+    per_quarter = per_report.groupBy("id_hospital", "quarter").agg(
+        F.sum("n").alias("n"), *(F.count_if(F.col("_previous").isNull() | (F.col("_previous") < start)).alias(new) for new, start in starts.items()))
+    windows = F.array(*(F.struct(start.alias("window_start"), F.col(new).alias("reports")) for new, start in starts.items()))
+    return per_quarter.select("id_hospital", "n", F.explode(windows).alias("w")).groupBy("id_hospital", "w.window_start").agg(
+        F.sum("n").alias("versions"), F.sum("w.reports").alias("reports"))
 
 
 def run_streaming_sliding_submissions(spark: SparkSession, source: str, state_dir: str,
                                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Per facility, versions and distinct reports in one-hour windows sliding every 15 minutes."""
-    rows = report_stream(spark, source, max_files_per_trigger).filter(F.col("atualizado_em").isNotNull())
-    per_report = rows.groupBy(
-        "id_hospital", F.window("atualizado_em", "1 hour", "15 minutes").alias("w"), "_id"
-    ).agg(F.count(F.lit(1)).alias("n"))
-    # A count only grows, so the largest one written for a key is its latest.
-    counts = _changed_rows(per_report.select("id_hospital", F.col("w.start").alias("window_start"), "_id", "n"), f"{state_dir}/counts",
-                           f"{state_dir}/checkpoint").groupBy("id_hospital", "window_start", "_id").agg(F.max("n").alias("n"))
-    return counts.groupBy("id_hospital", "window_start").agg(F.sum("n").alias("versions"), F.count(F.lit(1)).alias("reports"))
+    rows = report_stream(spark, source, max_files_per_trigger).filter(F.col("atualizado_em").isNotNull()).select(
+        "id_hospital", "_id", "atualizado_em")
+
+    def per_quarter(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("id_hospital", "_id", F.window("atualizado_em", "15 minutes").start.alias("quarter")).agg(
+            F.count(F.lit(1)).alias("n"))
+
+    return _hourly_windows(_summed_batches(rows, per_quarter, f"{state_dir}/windows"))
 
 
 # ---------------------------------------------------------------------------
@@ -217,7 +256,7 @@ def run_streaming_deletion_alerts(spark: SparkSession, source: str, status: Data
 
     Two queries share the stream: the alerts (deduplicated in the streaming
     state and appended to an alert table) and, per report id, the earliest
-    live version stamp (a grouped minimum).  The flag is
+    live version stamp of each micro-batch.  The flag is
     derived from both when the alerts are read, so a live version arriving
     late updates it.
     """
@@ -229,11 +268,12 @@ def run_streaming_deletion_alerts(spark: SparkSession, source: str, status: Data
     )
     alerts_dir = f"{state_dir}/alerts"
     _run(alerts.writeStream.format("parquet").option("path", alerts_dir), f"{state_dir}/checkpoint-alerts")
-    earliest = report_stream(spark, source, max_files_per_trigger).join(live_ids, "id_status", "left_semi").groupBy(
-        "_id").agg(F.min("atualizado_em").alias("first_live"))
-    # A minimum only falls, so the smallest one written for an id is its latest.
-    first_live = _changed_rows(earliest, f"{state_dir}/first_live", f"{state_dir}/checkpoint-live").groupBy("_id").agg(
-        F.min("first_live").alias("first_live"))
+    live = report_stream(spark, source, max_files_per_trigger).join(live_ids, "id_status", "left_semi").select("_id", "atualizado_em")
+
+    def earliest(rows: DataFrame, stamp: str) -> DataFrame:
+        return rows.groupBy("_id").agg(F.min(stamp).alias("first_live"))
+
+    first_live = earliest(_summed_batches(live, lambda batch: earliest(batch, "atualizado_em"), f"{state_dir}/live"), "first_live")
     flagged = spark.read.parquet(alerts_dir).join(first_live, "_id", "left")
     had_live = F.coalesce(F.col("first_live") < F.col("atualizado_em"), F.lit(False))
     return flagged.select("_id", "atualizado_em", "id_hospital", "id_status", had_live.alias("had_live_version"))

@@ -87,3 +87,24 @@ def test_windows_and_alerts_over_several_micro_batches(spark):
     deleted = jobs.run_streaming_deletion_alerts(spark, source, status, f"{state}/deleted", 1).collect()
     # The live version written earlier arrives in the last file.
     assert [(r._id, r.id_status, r.had_live_version) for r in deleted] == [(1, 11, True)]
+
+
+def test_submission_bursts_store_each_report_once_and_survive_a_stop(spark, monkeypatch):
+    source, state = tempfile.mkdtemp(prefix="stream-test-"), tempfile.mkdtemp(prefix="stream-state-")
+    for updated in ("2022-03-01 10:10", "2022-03-01 10:50"):
+        reports_df(spark, [report(1, updated=updated), report(2, updated=updated)]).coalesce(1).write.mode("append").parquet(source)
+    commit = jobs.record_commit
+
+    def stopped(*args):
+        commit(*args)
+        raise RuntimeError("stopped for the test")
+
+    # The first batch is stored, but the stream has not noted it as done, so it comes again.
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(jobs, "record_commit", stopped)
+        jobs.run_streaming_sliding_submissions(spark, source, state, 1)
+    windows = jobs.run_streaming_sliding_submissions(spark, source, state, 1).collect()
+    assert sorted((r.window_start.strftime("%H:%M"), r.versions, r.reports) for r in windows) == [
+        ("09:15", 2, 2), ("09:30", 2, 2), ("09:45", 2, 2), ("10:00", 4, 2), ("10:15", 2, 2), ("10:30", 2, 2), ("10:45", 2, 2)]
+    # Two reports in two quarters of an hour are four rows, however many windows they fall in.
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{state}/windows/sums").count() == 4
