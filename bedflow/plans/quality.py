@@ -47,11 +47,12 @@ def clean_reports_audit(reports: DataFrame, status: DataFrame, locations: DataFr
     facility and update day; ``no_location``: wins but has no location row;
     ``kept``: wins and is located.
     """
-    live_ids = _flagged_ids(status, F.col("excluido") == F.lit(False), "_live")
+    live_ids = drop_deleted(status).filter("id_status is not null").select("id_status", F.lit(0).alias("n"), F.lit(True).alias("_live"))
     # Every live row counts as superseded until its group's one winner is taken off again,
-    # so only winners need a ranking.
-    every = reports.select("id_status").join(live_ids, "id_status", "left").select(
-        F.when(F.col("_live"), "superseded").otherwise("no_live_status").alias("fate"), F.lit(1).alias("n"))
+    # so only winners need a ranking.  Sums per status id need no sorted join of the two tables.
+    every = reports.select("id_status", F.lit(1).alias("n"), F.lit(False).alias("_live")).unionByName(live_ids).groupBy("id_status").agg(
+        F.sum("n").alias("n"), F.max("_live").alias("_live")).select(
+        F.when(F.col("_live"), "superseded").otherwise("no_live_status").alias("fate"), "n")
     located_ids = locations.select("id_local").distinct().withColumn("_loc", F.lit(True))
     won = stored_winners(reports, status).select("id_local").join(located_ids, "id_local", "left").select(
         F.explode(F.array(F.struct(F.when(F.col("_loc"), "kept").otherwise("no_location").alias("fate"), F.lit(1).alias("n")),

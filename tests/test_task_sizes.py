@@ -1,6 +1,8 @@
 """What a single task holds or a join carries stays small when tables grow."""
 
 from bedflow.plans.models import spread_examples
+from bedflow.plans.quality import clean_reports_audit
+from tests.builders import one_location, report, reports_df, status_df
 
 
 def test_training_examples_are_spread_over_tasks(spark):
@@ -9,3 +11,12 @@ def test_training_examples_are_spread_over_tasks(spark):
     assert spread.rdd.getNumPartitions() == 4
     assert sorted(r.id for r in spread.collect()) == list(range(10))
     assert spread_examples(examples, per_task=10).rdd.getNumPartitions() == 1
+
+
+def test_audit_sums_per_status_id_without_joining_all_reports(spark):
+    reports = reports_df(spark, [report(1), report(1), report(2, updated="2022-03-02 12:00", id_local=9), report(3), report(4)])
+    status = status_df(spark, [(1, False, "API", "a"), (1, False, "API", "a"), (2, False, "API", "a"), (3, True, "API", "a"), (None, False, "API", "a")])
+    audit = clean_reports_audit(reports, status, one_location(spark))
+    assert {r.fate: r.report_rows for r in audit.collect()} == {"kept": 1, "superseded": 1, "no_location": 1, "no_live_status": 2}
+    # Winners are matched with live statuses and with places; the other rows need no join.
+    assert audit._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
