@@ -71,7 +71,6 @@ def validate_reports(reports: DataFrame, status: DataFrame, locations: DataFrame
     """
     known_status = status.select("id_status").distinct().withColumn("_status_ok", F.lit(True))
     known_place = locations.select("id_local").distinct().withColumn("_place_ok", F.lit(True))
-    checked = reports.join(known_status, "id_status", "left").join(known_place, "id_local", "left")
     negative = F.lit(False)
     for m in MEASURES:
         negative = negative | F.coalesce(F.col(m) < 0, F.lit(False))
@@ -79,13 +78,17 @@ def validate_reports(reports: DataFrame, status: DataFrame, locations: DataFrame
         "missing_notification": F.col("data_notificacao").isNull(),
         "negative_measure": negative,
         "notified_after_creation": F.coalesce(cast_date("data_notificacao") > cast_date("criado_em"), F.lit(False)),
-        "unknown_status": F.col("_status_ok").isNull(),
-        "unknown_location": F.col("_place_ok").isNull(),
     }
-    reasons = F.filter(F.array(*[F.when(tests[r], F.lit(r)) for r in VALIDATION_RULES]), lambda x: x.isNotNull())
-    flagged = checked.withColumn("_reasons", reasons)
-    quarantine = flagged.select("_id", "atualizado_em", "id_status", F.explode("_reasons").alias("reason"))
-    validated = flagged.filter(F.size("_reasons") == 0).select(*reports.columns)
+    # Rules on the row alone are checked first, so the quarantine's joins carry their outcome instead of
+    # all measures, and rows that fail one never reach the joins of the validated table.
+    tested = reports.withColumns({f"_{rule}": failed for rule, failed in tests.items()})
+    keys = ["_id", "atualizado_em", "id_status"]
+    checked = tested.select(*keys, "id_local", *(f"_{rule}" for rule in tests)).join(known_status, "id_status", "left").join(
+        known_place, "id_local", "left").withColumns({"_unknown_status": F.col("_status_ok").isNull(), "_unknown_location": F.col("_place_ok").isNull()})
+    reasons = F.filter(F.array(*[F.when(F.col(f"_{r}"), F.lit(r)) for r in VALIDATION_RULES]), lambda x: x.isNotNull())
+    quarantine = checked.select(*keys, F.explode(reasons).alias("reason"))
+    passed = tested.filter(~F.greatest(*(f"_{rule}" for rule in tests))).select(*reports.columns)
+    validated = passed.join(known_place, "id_local", "left_semi").join(known_status, "id_status", "left_semi").select(*reports.columns)
     return quarantine, validated
 
 

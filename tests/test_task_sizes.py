@@ -1,8 +1,9 @@
 """What a single task holds or a join carries stays small when tables grow."""
 
+from bedflow.plans.batch import validate_reports
 from bedflow.plans.models import spread_examples
 from bedflow.plans.quality import clean_reports_audit
-from tests.builders import one_location, report, reports_df, status_df
+from tests.builders import live_status_for, one_location, report, reports_df, status_df
 
 
 def test_training_examples_are_spread_over_tasks(spark):
@@ -20,3 +21,15 @@ def test_audit_sums_per_status_id_without_joining_all_reports(spark):
     assert {r.fate: r.report_rows for r in audit.collect()} == {"kept": 1, "superseded": 1, "no_location": 1, "no_live_status": 2}
     # Winners are matched with live statuses and with places; the other rows need no join.
     assert audit._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
+
+
+def test_quarantine_joins_carry_no_measures(spark):
+    reports = reports_df(spark, [report(1), report(2, ocupacao_confirmado_uti=-1, id_local=None), report(3, id_status=9), report(3, id_status=9)])
+    quarantine, validated = validate_reports(reports, live_status_for(spark, [1, 1, 2]), one_location(spark))
+    assert sorted((r._id, r.reason) for r in quarantine.collect()) == [
+        (2, "negative_measure"), (2, "unknown_location"), (3, "unknown_status"), (3, "unknown_status")]
+    assert [tuple(r) for r in validated.collect()] == [tuple(report(1)[c] for c in reports.columns)]
+    node = quarantine._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().apply(0)
+    assert "ocupacao" not in node.left().output().mkString(",")
