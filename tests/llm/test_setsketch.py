@@ -76,6 +76,20 @@ def test_a_large_family_of_copies_with_strangers_in_its_bands(spark, monkeypatch
     assert found(spark, rows) == expected(rows)
 
 
+def test_documents_are_read_once_for_sketches_and_once_for_texts(spark, rows, monkeypatch):
+    monkeypatch.setattr(setsketch, "BLOCK_SETS", 3)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    documents = spark.createDataFrame(rows[:60], "doc_id long, text string").mapInArrow(counted, "doc_id long, text string")
+    assert setsketch.near_duplicates(documents, percent=85).count() == 60
+    assert read.value == 2 * 60
+
+
 def test_hubs_meet_all_rows_and_the_others_only_hubs(spark):
     rows = spark.range(40).selectExpr("id", "id % 8 as block", "2 as hubs", "8 as parts")
     tasks = {}
