@@ -3,14 +3,14 @@
 Report rows are read with the file stream source (a folder or glob of
 Parquet files); the status and location tables are static.  Timestamps are
 wall-clock (``timestamp_ntz``) and no row may be dropped for lateness, so no
-watermark is set: state is kept for every key, in the checkpoint.
+watermark is set: what is known of every key is kept, in the checkpoint.
 
 Three patterns are used:
 
-* built-in stateful operators (``dropDuplicates``, grouped aggregation in
-  complete mode) whose state lives in the query checkpoint;
-* sums of each micro-batch stored in the checkpoint and added up when they are
-  read, where there are about as many groups as reports;
+* grouped aggregation in complete mode, whose state lives in the query
+  checkpoint;
+* sums or alerts of each micro-batch stored in the checkpoint and put together
+  when they are read, where their number grows with the reports;
 * ``foreachBatch`` merges into a winner store (see
   :mod:`bedflow.operators.upsert`), where each micro-batch is an idempotent
   merge, so a batch replayed after a restart changes nothing.
@@ -22,7 +22,7 @@ stops, and returns the published result.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -166,9 +166,11 @@ def run_streaming_hourly_submissions(spark: SparkSession, source: str, status: D
     return read_current(spark, out)
 
 
-def _summed_batches(rows: DataFrame, summed: Callable[[DataFrame], DataFrame], checkpoint: str) -> DataFrame:
+def _summed_batches(rows: DataFrame, summed: Callable[[DataFrame], DataFrame], checkpoint: str, once: Sequence[str] = ()) -> DataFrame:
     """Keep what ``summed`` makes of each micro-batch of a stream; returns all of it so far.
 
+    Rows that equal one of an earlier micro-batch in all columns of ``once`` are left out; NULL equals NULL.
+
     It is stored in the checkpoint, beside the stream's progress, and takes no executor memory between
     batches.  A commit names the batches that count, so a repeated one is not added again.
     """
@@ -182,6 +184,9 @@ def _summed_batches(rows: DataFrame, summed: Callable[[DataFrame], DataFrame], c
         if epoch <= record["batch"]:
             return
         sums, folders, folder = summed(batch), record["folders"], f"rows-{uuid.uuid4().hex}"
+        if once and folders:
+            known = stored(record).select(*(F.col(c).alias(f"_known_{c}") for c in once))
+            sums = sums.join(known, [F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in once], "left_anti")
         if len(folders) >= REWRITE_AFTER:
             sums, folders = sums.unionByName(stored(record)), []
         sums.write.parquet(f"{log}/{folder}")
@@ -230,6 +235,12 @@ def run_streaming_sliding_submissions(spark: SparkSession, source: str, state_di
 # ---------------------------------------------------------------------------
 
 LATE_HOURS = 72
+VERSION = ["_id", "atualizado_em"]
+
+
+def _one_per_version(alerts: DataFrame, checkpoint: str) -> DataFrame:
+    """The alert table of a stream of alerts: each micro-batch appends those for versions without one."""
+    return _summed_batches(alerts, lambda batch: batch.dropDuplicates(VERSION), checkpoint, once=VERSION)
 
 
 def run_streaming_late_report_alerts(spark: SparkSession, source: str, state_dir: str,
@@ -240,40 +251,36 @@ def run_streaming_late_report_alerts(spark: SparkSession, source: str, state_dir
         F.col("data_notificacao").isNotNull()
         & (F.col("criado_em") >= F.col("data_notificacao") + F.expr(f"INTERVAL {LATE_HOURS} HOURS"))
     )
-    alerts = late.dropDuplicates(["_id", "atualizado_em"]).select(
+    alerts = late.select(
         "_id", "atualizado_em", "id_hospital", "data_notificacao", "criado_em",
         F.floor(F.timestamp_diff("SECOND", F.col("data_notificacao"), F.col("criado_em")) / 3600).cast("bigint").alias(
             "delay_hours"),
     )
-    out = f"{state_dir}/alerts"
-    _run(alerts.writeStream.format("parquet").option("path", out), f"{state_dir}/checkpoint")
-    return spark.read.parquet(out)
+    return _one_per_version(alerts, f"{state_dir}/late")
 
 
 def run_streaming_deletion_alerts(spark: SparkSession, source: str, status: DataFrame, state_dir: str,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """One alert per deleted report version, with whether an earlier version of the id was live.
 
-    Two queries share the stream: the alerts (deduplicated in the streaming
-    state and appended to an alert table) and, per report id, the earliest
-    live version stamp of each micro-batch.  The flag is
+    Two queries share the stream: the alerts (appended to an alert table, one
+    per version) and, per report id, the earliest live version stamp of each
+    micro-batch.  The flag is
     derived from both when the alerts are read, so a live version arriving
     late updates it.
     """
     deleted_ids = status.filter(F.col("excluido") == F.lit(True)).select("id_status").distinct()
     live_ids = drop_deleted(status).select("id_status").distinct()
     rows = report_stream(spark, source, max_files_per_trigger)
-    alerts = rows.join(deleted_ids, "id_status", "left_semi").dropDuplicates(["_id", "atualizado_em"]).select(
+    alerts = rows.join(deleted_ids, "id_status", "left_semi").select(
         "_id", "atualizado_em", "id_hospital", "id_status"
     )
-    alerts_dir = f"{state_dir}/alerts"
-    _run(alerts.writeStream.format("parquet").option("path", alerts_dir), f"{state_dir}/checkpoint-alerts")
     live = report_stream(spark, source, max_files_per_trigger).join(live_ids, "id_status", "left_semi").select("_id", "atualizado_em")
 
     def earliest(rows: DataFrame, stamp: str) -> DataFrame:
         return rows.groupBy("_id").agg(F.min(stamp).alias("first_live"))
 
     first_live = earliest(_summed_batches(live, lambda batch: earliest(batch, "atualizado_em"), f"{state_dir}/live"), "first_live")
-    flagged = spark.read.parquet(alerts_dir).join(first_live, "_id", "left")
+    flagged = _one_per_version(alerts, f"{state_dir}/deleted").join(first_live, "_id", "left")
     had_live = F.coalesce(F.col("first_live") < F.col("atualizado_em"), F.lit(False))
     return flagged.select("_id", "atualizado_em", "id_hospital", "id_status", had_live.alias("had_live_version"))

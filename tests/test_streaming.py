@@ -89,6 +89,18 @@ def test_windows_and_alerts_over_several_micro_batches(spark):
     assert [(r._id, r.id_status, r.had_live_version) for r in deleted] == [(1, 11, True)]
 
 
+def test_alerts_are_remembered_in_their_table_and_not_in_streaming_state(spark):
+    source, state = tempfile.mkdtemp(prefix="stream-test-"), tempfile.mkdtemp(prefix="stream-state-")
+    late = {"notified": "2022-03-01 00:00", "created": "2022-03-04 00:00"}
+    status = status_df(spark, [(1, True, "API", "a"), (2, True, "API", "a")])
+    for part in ([report(1, updated=None, **late), report(1, updated=None, **late)], [report(1, updated=None, **late), report(2, **late)]):
+        reports_df(spark, part).coalesce(1).write.mode("append").parquet(source)
+        found = [jobs.run_streaming_late_report_alerts(spark, source, f"{state}/late"),
+                 jobs.run_streaming_deletion_alerts(spark, source, status, f"{state}/deleted")]
+    assert [sorted(r._id for r in alerts.collect()) for alerts in found] == [[1, 2], [1, 2]]
+    assert not [folder for folder, _, _ in os.walk(state) if os.path.basename(folder) == "state"]
+
+
 def test_submission_bursts_store_each_report_once_and_survive_a_stop(spark, monkeypatch):
     source, state = tempfile.mkdtemp(prefix="stream-test-"), tempfile.mkdtemp(prefix="stream-state-")
     for updated in ("2022-03-01 10:10", "2022-03-01 10:50"):
