@@ -42,15 +42,18 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> tuple[Dat
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column: rows, those not NULL, distinct values, and the characters of text columns.
 
-    Values are counted once per task before they are sent, so one pass serves all columns.
+    Each column is read and counted by itself and in its own type, so no task receives the
+    values of all columns at once.
     """
-    texts = [f.name for f in table.schema if isinstance(f.dataType, StringType)]
-    cells = table.select(F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in table.columns))).alias("cell"))
-    values = cells.groupBy("cell.column_name", "cell.value").agg(F.count("*").alias("n"))
-    return values.groupBy("column_name").agg(
-        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"),
-        F.count("value").alias("distinct_values"),
-        F.when(F.col("column_name").isin(texts), F.coalesce(F.sum(F.length("value") * F.col("n")), F.lit(0))).alias("characters"))
+    found = None
+    for field in table.schema:
+        characters = F.coalesce(F.sum(F.length("value") * F.col("n")), F.lit(0)) if isinstance(field.dataType, StringType) else F.lit(None)
+        values = table.groupBy(F.col(field.name).alias("value")).agg(F.count("*").alias("n"))
+        profile = values.groupBy(F.lit(field.name).alias("column_name")).agg(
+            F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"),
+            F.count("value").alias("distinct_values"), characters.cast("long").alias("characters"))
+        found = profile if found is None else found.unionByName(profile)
+    return found
 
 
 def load_exports(spark: SparkSession, folder: str, output_root: str) -> DataFrame:

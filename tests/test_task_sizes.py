@@ -3,6 +3,7 @@
 from bedflow.plans.batch import validate_reports
 from bedflow.plans.models import spread_examples
 from bedflow.plans.quality import clean_reports_audit
+from bedflow.sources.exports import column_profile
 from tests.builders import live_status_for, one_location, report, reports_df, status_df
 
 
@@ -33,3 +34,12 @@ def test_quarantine_joins_carry_no_measures(spark):
     while node.nodeName() != "Join":
         node = node.children().apply(0)
     assert "ocupacao" not in node.left().output().mkString(",")
+
+
+def test_profile_counts_each_column_by_itself(spark):
+    table = spark.createDataFrame([(1, "a", True), (2, "a", None), (2, None, None)], "id long, name string, flag boolean")
+    profile = column_profile(table)
+    assert sorted(map(tuple, profile.collect())) == [("flag", 3, 1, 1, None), ("id", 3, 3, 2, None), ("name", 3, 2, 1, 2)]
+    # One count of values and one sum per column; rows are not turned into cells of all columns.
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 2 * len(table.columns) and "Generate" not in plan
